@@ -15,6 +15,7 @@ first version of a table without copying them.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import json
 import uuid
 
@@ -88,9 +89,13 @@ class TableStore:
         reader = self.spark.read
         if schema_json:
             reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
-        if partition_by and len(paths) == 1:
-            reader = reader.option("basePath", paths[0])
-        return reader.parquet(*paths)
+        if not paths:
+            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(schema_json)))
+        if not partition_by:
+            return reader.parquet(*paths)
+        # Each partitioned folder is its own root: read them apart and union.
+        parts = [reader.option("basePath", p).parquet(p) for p in paths]
+        return functools.reduce(lambda a, b: a.unionByName(b), parts)
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
@@ -128,6 +133,27 @@ class TableStore:
         self.replace(name, self.spark.createDataFrame([], schema), partition_by)
         return True
 
+    def write_partition(self, name: str, df: DataFrame, column: str, value: str,
+                        keep=lambda value: True) -> str:
+        """Write the rows of one partition value as its own folder and commit a
+        version holding it plus the kept folders of other values.
+
+        A same-value folder is replaced (a rerun overwrites that partition
+        only); ``keep(value)`` decides which other partitions stay in the
+        table.  Folders are named ``<value>-<uuid>`` and laid out as
+        ``<column>=<value>/`` so readers discover the partition column.
+        """
+        folder = f"{self.root}/{name}/{value}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(folder)
+        previous = self.paths(name) if self.exists(name) else []
+        kept = []
+        for path in previous:
+            held = path.rsplit("/", 1)[-1][:-33]
+            if held != value and keep(held):
+                kept.append(path)
+        self._commit(name, kept + [folder], df.schema, partition_by=[column])
+        return folder
+
     def drop(self, name: str) -> None:
         """Remove ``name`` from the current state (its files stay for readers of old versions)."""
         if self.exists(name):
