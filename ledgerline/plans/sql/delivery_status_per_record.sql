@@ -2,7 +2,7 @@
 WITH c AS (
   SELECT update_id, row_cre_dt,
          coalesce(response_status <> 200, true)
-         OR (json_valid(response_json) AND regexp_matches(response_json, '^\s*\{')
+         OR (coalesce(json_valid(response_json), false) AND coalesce(regexp_matches(response_json, '^\s*\{'), false)
              AND coalesce(CASE WHEN json_valid(response_json) AND response_json <> '' THEN json_extract(response_json, '$.success')::VARCHAR END <> 'true', true)) AS failed
   FROM api_audit_log WHERE update_id IS NOT NULL
 ), a AS (
