@@ -4,9 +4,9 @@
 into one task.  Here rows are range-partitioned on the order instead, sorted
 inside each partition and tagged with ``monotonically_increasing_id`` (whose
 upper bits hold the partition index and lower bits the position in it).  The
-tagged rows are checkpointed to the shared checkpoint folder, so the counts
-and the final ids are computed from the same frozen partitioning even if a
-task is retried.  A tiny per-partition count table (one row per partition)
+tagged rows are written once as Parquet below the shared checkpoint folder, so
+the counts and the final ids are computed from the same frozen partitioning,
+and a lost executor only recomputes a task of that one write.  A tiny per-partition count table (one row per partition)
 then gives each partition its offset, broadcast back to the rows.
 
 The order must be total (unique), otherwise ties are numbered arbitrarily.
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir
+from ledgerline.session import scratch_folder
 
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
@@ -38,12 +38,13 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_nr"
     after numbering).
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or _partition_count(df)
-    tagged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_nr_tag", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    frozen = scratch_folder(spark, "numbering")
+    (df.repartitionByRange(n, *order)
+     .sortWithinPartitions(*order)
+     .withColumn("_nr_tag", F.monotonically_increasing_id())
+     .write.parquet(frozen))
+    tagged = spark.read.parquet(frozen)
     part = F.shiftright(F.col("_nr_tag"), _LOW_BITS)
     counts = (tagged.groupBy(part.alias("_nr_part")).agg(F.count(F.lit(1)).alias("_nr_rows")))
     offsets = counts.withColumn(

@@ -23,9 +23,6 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("row_cre_usr_id", T.StringType()),
 ])
 
-# Statuses worth another attempt: auth expiry, throttling and server errors.
-RETRY_STATUSES = (401, 429, 500, 502, 503, 504)
-
 
 def is_json_object_text(text: Column) -> Column:
     return text.rlike(r"^\s*\{")

@@ -70,3 +70,26 @@ def manual_contact_seed_enqueue_job(store: TableStore, contacts: DataFrame, n: i
 def stamped_records(records: DataFrame, now: dt.datetime | str,
                     user: str = DEFAULT_USER) -> DataFrame:
     return stamp_records(records, user, now)
+
+
+def redeliver_failed_job(store: TableStore, audit, now: dt.datetime | str,
+                         user: str = DEFAULT_USER, outbox: str = CONTACT_OUTBOX) -> DataFrame:
+    """Requeue outbox rows whose latest delivery failed, as fresh outbox rows
+    with new ids; attributes are copied unchanged.  Returns source and new ids."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.numbering import assign_surrogate_ids
+    from ledgerline.operators.audit import delivery_status
+    from ledgerline.operators.outbox import max_id
+
+    rows = store.read(outbox)
+    failed = delivery_status(rows, audit).where(F.col("last_failed")).select("update_id")
+    selected = rows.join(failed, "update_id", "left_semi").withColumnRenamed(
+        "update_id", "source_update_id")
+    numbered = assign_surrogate_ids(selected, [F.col("source_update_id").asc()],
+                                    "new_update_id", after=max_id(store, outbox))
+    stamped = stamp_records(numbered.drop("row_cre_dt", "row_cre_usr_id"), user, now)
+    store.append(outbox, stamped.withColumnRenamed("new_update_id", "update_id")
+                 .select(*rows.columns))
+    return stamped.select("source_update_id", "new_update_id", "contactid", "row_cre_dt",
+                          "row_cre_usr_id")
