@@ -54,6 +54,8 @@ def enqueue(store: TableStore, table: str, records: DataFrame, order: Sequence[s
         target = store.schema(table)
         cols = [f.name for f in target.fields]
         stamped = stamped.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+    elif "batch_id" in records.columns:
+        cols = [c for c in cols if c != "batch_id"]
     folder = store.append(table, stamped.select(*cols))
     return store.spark.read.schema(store.schema(table)).parquet(folder)
 

@@ -106,13 +106,22 @@ class TableStore:
         schema = self.spark.read.parquet(path).schema
         return self._commit(name, [path], schema)
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Append rows; returns the folder holding exactly the appended rows."""
-        folder = self._new_folder(name)
-        df.write.mode("errorifexists").parquet(folder)
+    def append(self, name: str, df: DataFrame, key: str | None = None) -> str:
+        """Append rows; returns the folder holding exactly the appended rows.
+
+        With a ``key`` (for example a stream's batch id) the append is
+        idempotent: a replay rewrites the same folder and adds it only once.
+        """
+        if key is None:
+            folder = self._new_folder(name)
+            df.write.mode("errorifexists").parquet(folder)
+        else:
+            folder = f"{self.root}/{name}/{key}"
+            df.write.mode("overwrite").parquet(folder)
         previous = self.paths(name) if self.exists(name) else []
         schema = self.schema(name) if previous else df.schema
-        self._commit(name, previous + [folder], schema)
+        if folder not in previous:
+            self._commit(name, previous + [folder], schema)
         return folder
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
