@@ -93,3 +93,21 @@ def redeliver_failed_job(store: TableStore, audit, now: dt.datetime | str,
                  .select(*rows.columns))
     return stamped.select("source_update_id", "new_update_id", "contactid", "row_cre_dt",
                           "row_cre_usr_id")
+
+
+PREVIEW_BATCH_SIZE = 5000
+
+
+def contact_sync_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which contacts differ from the CRM, what would be sent, and in which batch:
+    the changed contacts numbered into delivery batches with their JSON bodies."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.numbering import fixed_size_batches
+    from ledgerline.operators.payloads import record_json
+
+    changed = changes.contact_changes(*contact_inputs(spark, tables_dir))
+    order = [F.col(c).asc_nulls_last() for c in changes.CONTACT_OUTPUT]
+    batched = fixed_size_batches(changed, order, PREVIEW_BATCH_SIZE, "batch_id")
+    return batched.select("batch_id", "salesforceaccountid", "contactid",
+                          record_json(changed, ()).alias("payload"))
