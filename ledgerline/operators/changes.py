@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.text import as_text, differs_as_text
 
@@ -74,7 +75,18 @@ def any_field_differs(df: DataFrame, pairs: Sequence[FieldPair]) -> Column:
 
 
 def output_fields(df: DataFrame, pairs: Sequence[FieldPair]) -> list[Column]:
-    return [desired_text(df, p).alias(p.output) for p in pairs]
+    """The warehouse values as outbox text columns.
+
+    A column that keeps its name and type is passed through without an alias:
+    every alias multiplies the constraints Catalyst derives from the wide
+    difference filter, which grows exponentially with aliased columns.
+    """
+    cols = []
+    for p in pairs:
+        keep = (isinstance(df.schema[p.desired].dataType, T.StringType)
+                and p.output == p.desired)
+        cols.append(F.col(p.desired) if keep else desired_text(df, p).alias(p.output))
+    return cols
 
 
 # -- accounts -----------------------------------------------------------------

@@ -53,7 +53,10 @@ def enqueue(store: TableStore, table: str, records: DataFrame, order: Sequence[s
     if store.exists(table):
         target = store.schema(table)
         cols = [f.name for f in target.fields]
-        stamped = stamped.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+        current = {f.name: f.dataType for f in stamped.schema.fields}
+        stamped = stamped.select(*[F.col(f.name) if current.get(f.name) == f.dataType
+                                   else F.col(f.name).cast(f.dataType).alias(f.name)
+                                   for f in target.fields])
     elif "batch_id" in records.columns:
         cols = [c for c in cols if c != "batch_id"]
     folder = store.append(table, stamped.select(*cols))

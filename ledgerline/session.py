@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
+    # Constraint inference over the wide OR filters of the change diff grows
+    # exponentially with aliased columns; the jobs do not rely on it.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
 }
