@@ -283,3 +283,49 @@ def test_wide_assets_types(spark):
     assert str(r.finding_count_low) == "-3" and r.finding_count_pass is None
     assert r.active is None and r.asset_public is True
     assert r.asset_name_secondary == '"alt"' and r.asset_info == '{"zone":"a","b":[1]}'
+
+
+class AlwaysOk(delivery.Transport):
+    def send(self, key, body):
+        return 200, '{"success": true}'
+
+
+def _outbox_store(spark, rows):
+    schema = ("update_id long, salesforceaccountid string, contactid string, "
+              "mkt_email string, row_cre_dt timestamp_ntz, row_cre_usr_id string")
+    store = TableStore(spark, scratch_folder(spark, "delivery-test"))
+    store.replace("outbox", spark.createDataFrame(rows, schema))
+    return store
+
+
+def test_delivery_runs_block_while_a_load_is_open(spark):
+    from ledgerline.plans import delivery as runs
+
+    t = dt.datetime
+    store = _outbox_store(spark, [(1, "A", "C1", "a@x", t(2025, 1, 1), "u"),
+                                  (2, "A", "C2", None, t(2025, 2, 1), "u"),
+                                  (3, "A", "C3", "c@x", None, "u")])
+    first = runs.record_delivery_job(store, "outbox", AlwaysOk(), t(2026, 1, 1), parallelism=2)
+    assert first.status == "closed" and sorted(r.update_id for r in first.results.collect()) == [1, 2]
+    again = runs.record_delivery_job(store, "outbox", AlwaysOk(), t(2026, 1, 2), parallelism=2)
+    assert again.status == "closed" and again.results.count() == 0
+    store.append("ledger", led.ledger_row(spark, 9, t(2025, 2, 1), None, t(2026, 1, 3), None, 0,
+                                          t(2026, 1, 3), "u"))
+    blocked = runs.record_delivery_job(store, "outbox", AlwaysOk(), t(2026, 1, 4))
+    assert blocked.status == "blocked" and blocked.results.count() == 0
+
+
+def test_empty_chunked_run_logs_one_explicit_row(spark):
+    from ledgerline.plans import delivery as runs
+
+    t = dt.datetime
+    store = _outbox_store(spark, [(1, "A", "C1", "a@x", t(2025, 1, 1), "u")])
+    store.append("ledger", led.closed_load(spark, 1, led.FIRST_LOW_MARK, t(2025, 1, 1),
+                                           t(2025, 1, 1), "u"))
+    run = runs.chunked_delivery_job(store, "outbox", AlwaysOk(), t(2026, 1, 1), parallelism=2)
+    rows = run.results.collect()
+    assert [(r.chunk_id, r.update_id, r.records, r.response_status) for r in rows] == [
+        (0, None, 0, 204)]
+    logged = store.read("audit_log").collect()
+    assert [(r.request_json, r.response_status) for r in logged] == [("[]", 204)]
+    assert not led.load_in_progress(store.read("ledger"))
