@@ -110,6 +110,16 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
         first = last
 
 
+def combine(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """Fingerprint of the values [start, end) in their order; other bases give
+    independent fingerprints."""
+    powers, inverse = ((BASE, INVERSE) if base == BASE else (INVERSE, BASE))
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(powers, len(values)), out=prefix[1:])
+    return mix((prefix[ends] - prefix[starts]) * _power_table(inverse, len(values) + 1)[starts]
+               + (ends - starts).astype(np.uint64))
+
+
 def shingles(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of the n-word windows that stay inside one row, and the index of
     each window's first word."""
