@@ -18,15 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.filters import key_bits, may_hold
 from ledgerline.llm.texts import NOT_ALPHANUMERIC, TextSlice, in_row, shingles, slices
 from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import read_table
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
-#: Size of the bit map of benchmark seeds that every task holds (4 MB), whatever the
-#: size of the benchmark.
-FILTER_BITS = 1 << 25
 
 
 def _seeds(part: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,8 +52,7 @@ def _matching_texts(batches: Iterator[pa.RecordBatch], n: int,
         for part in slices(pc.utf8_lower(batch.column(1))):
             words, rows, seeds, first = _seeds(part, n)
             if bits is not None:
-                at = seeds % np.uint64(FILTER_BITS)
-                found = bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0
+                found = may_hold(bits, seeds)
                 seeds, first = seeds[found], first[found]
             seed_rows = rows[first]
             _, own = np.unique(in_row(seeds, seed_rows), return_index=True)
@@ -126,15 +123,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = MIN_
 
     item_seeds = items.select(F.col("id").alias("item_id"), F.size("words").alias("item_words"),
                               F.explode("seeds").alias("seed"))
-    bit = F.expr(f"seed & {FILTER_BITS - 1}")
-    filled = (item_seeds.groupBy(F.shiftright(bit, 6).alias("word"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(seed & {FILTER_BITS - 1} & 63 as int))")))
-              .collect())  # at most FILTER_BITS / 64 rows
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    if filled:
-        at, values = zip(*filled, strict=True)
-        bits[list(at)] = np.array(values, np.int64).view(np.uint64)
-    shared = spark.sparkContext.broadcast(bits)
+    shared = spark.sparkContext.broadcast(key_bits(item_seeds.select("seed")))
 
     (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
      .mapInArrow(lambda it: _matching_texts(it, min_match, shared.value), schema)
