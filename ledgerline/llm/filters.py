@@ -7,8 +7,11 @@ it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: 4 MB
@@ -22,9 +25,7 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 
 def key_bits(keys: DataFrame) -> np.ndarray:
     """Bit map of the only column of ``keys``, a bigint."""
-    def words(batches):
-        import pyarrow as pa
-
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(FILTER_BITS // 64, np.uint64)
         for batch in batches:
             slots = _slots(batch.column(0).to_numpy(zero_copy_only=False))
@@ -43,3 +44,15 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be among those of the bit map."""
     slots = _slots(keys)
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def is_among(key: Column, keys: DataFrame) -> Column:
+    """Whether a bigint column may be among ``keys``; false for null."""
+    bits = keys.sparkSession.sparkContext.broadcast(key_bits(keys))
+
+    @F.arrow_udf("boolean")
+    def test(values: pa.Array) -> pa.Array:
+        found = may_hold(bits.value, values.fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array(found & values.is_valid().to_numpy(zero_copy_only=False))
+
+    return test(key)
