@@ -30,6 +30,9 @@ from ledgerline.sources.tables import read_table
 MIN_BYTES = 200
 SUFFIX_BYTES = 48
 BATCHES = 4
+#: Texts are read in slices of this size; the work on one takes about 200 times that.
+SLICE_BYTES = 1 << 19
+ROWS_AT_ONCE = 1_000
 #: Different stretches with one common suffix that a task compares at once.
 GROUP_STRETCHES = 50_000
 
@@ -92,7 +95,7 @@ def _anchors(part: TextSlice, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column(1)):
+        for part in slices(batch.column(1), SLICE_BYTES):
             windows, anchors = _anchors(part, min_bytes)
             rows = part.row_of(windows)
             new = np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]))
@@ -125,9 +128,8 @@ def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Recor
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tables of rows sorted by suffix and part that never split such a group."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches
+                  for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
         suffix, part = batch.column("suffix").to_numpy(), batch.column("part").to_numpy()
         tail = int(((suffix == suffix[-1]) & (part == part[-1])).argmax())
         if held and (held[-1].column("suffix")[-1].as_py(), held[-1].column("part")[-1].as_py()
