@@ -195,7 +195,9 @@ def repeated_ranges(documents: DataFrame, min_bytes: int = MIN_BYTES,
     common = found[0]
     for more in found[1:]:
         common = common.union(more)
-    (stretches.drop("batch").join(common.distinct(), "suffix", "left_semi")
+    # A table of its own leaves the join free to split suffixes with very many rows.
+    common.distinct().write.parquet(f"{folder}/suffixes")
+    (stretches.drop("batch").join(spark.read.parquet(f"{folder}/suffixes"), "suffix", "left_semi")
      .write.parquet(f"{folder}/common"))
     shared = spark.read.parquet(f"{folder}/common")
 
