@@ -1,7 +1,7 @@
 """The delivery audit log: one row per call with request, status and response.
 
-Responses are parsed once with ``try_parse_json`` into a VARIANT; a body that
-is not JSON (an HTML error page, '') simply yields NULL there.
+Responses are parsed strictly; a body that is not one JSON value (an HTML error
+page, '', a value with text after it) counts as plain text.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.literals import ts_literal
+from ledgerline.functions.text import strict_json
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("update_id", T.LongType()),
@@ -31,7 +32,7 @@ def is_json_object_text(text: Column) -> Column:
 def call_failed(status: Column, response: Column) -> Column:
     """A call fails unless its status is 200 and, when the body is a JSON
     object, its member ``success`` is the JSON value true."""
-    parsed = F.try_parse_json(response)
+    parsed = strict_json(response)
     success = F.to_json(F.variant_get(parsed, "$.success", "variant"))
     object_not_ok = (parsed.isNotNull() & is_json_object_text(response)
                      & F.coalesce(success != "true", F.lit(True)))
@@ -42,7 +43,7 @@ def normalize_body(response: Column) -> Column:
     """Valid JSON unchanged; other text wrapped as ``{"raw": text}``; NULL stays NULL."""
     wrapped = F.to_json(F.struct(response.alias("raw")))
     return (F.when(response.isNull(), F.lit(None).cast("string"))
-            .when(F.try_parse_json(response).isNotNull(), response)
+            .when(strict_json(response).isNotNull(), response)
             .otherwise(wrapped))
 
 

@@ -1,11 +1,4 @@
-"""Batches of staged rows and their release states.
-
-A staging table carries ``batch_id`` and ``process_flag``: 'N' new, 'P' in
-progress, 'C' complete, 'E' error.  A transition only moves rows whose flag is
-the expected old state; the first failed batch stops a release run, so every
-later batch stays 'N'.  States are computed declaratively from one outcome table
-instead of a loop of UPDATE statements.
-"""
+"""Batches of rows: of a fixed size, or a number of near-equal ones."""
 
 from __future__ import annotations
 
@@ -26,36 +19,3 @@ def ntile_batches(df: DataFrame, order: Sequence[Column], target_size: int,
                   bucket_col: str = "bucket") -> DataFrame:
     """``max(1, round(n / target_size))`` balanced buckets."""
     return balanced_buckets(df, order, target_size, bucket_col)
-
-
-def count_batches(df: DataFrame, size: int) -> int:
-    """``ceil(rows / size)``."""
-    return int(df.agg(F.ceil(F.count(F.lit(1)) / F.lit(size))).first()[0] or 0)
-
-
-def pending_batches(staging: DataFrame) -> DataFrame:
-    """Distinct batch ids still flagged 'N', ascending."""
-    return (staging.where(F.col("process_flag") == "N").select("batch_id").distinct()
-            .orderBy("batch_id"))
-
-
-def transition(staging: DataFrame, batches: DataFrame, old: str, new: str) -> DataFrame:
-    """Set ``process_flag = new`` on rows of ``batches`` whose flag is ``old``.
-
-    ``batches`` is a small (batch_id) table, one row per batch, so it is
-    broadcast; its size is bounded by rows / batch size.
-    """
-    marked = batches.select("batch_id").distinct().withColumn("_hit", F.lit(True))
-    joined = staging.join(F.broadcast(marked), "batch_id", "left")
-    flag = F.when(F.col("_hit") & (F.col("process_flag") == old), F.lit(new)).otherwise(
-        F.col("process_flag"))
-    return joined.withColumn("process_flag", flag).drop("_hit").select(*staging.columns)
-
-
-def release_plan(outcomes: DataFrame) -> DataFrame:
-    """From per-batch release outcomes (batch_id, ok) of the pending batches,
-    the batches a run processes: all up to and including the first failure."""
-    first_failure = outcomes.where(~F.col("ok")).agg(F.min("batch_id").alias("stop"))
-    return (outcomes.crossJoin(F.broadcast(first_failure))
-            .where(F.col("stop").isNull() | (F.col("batch_id") <= F.col("stop")))
-            .select("batch_id", "ok"))

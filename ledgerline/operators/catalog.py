@@ -50,9 +50,10 @@ def schema_batches(objects: DataFrame, target: int = 17) -> DataFrame:
 def flatten_descriptions(docs: DataFrame, run_id: str, now: dt.datetime | str,
                          doc_col: str = "doc") -> DataFrame:
     """``{TABLE: [...], COLUMNS: [...]}`` documents to one TABLE row and one
-    COLUMN row per described column."""
+    COLUMN row per described column; a document describes its first table."""
     parsed = docs.select(F.from_json(doc_col, DESCRIPTION_DOC).alias("d"))
-    tables = parsed.select(F.explode("d.TABLE").alias("t"), F.col("d.COLUMNS").alias("cols"))
+    tables = parsed.select(F.get("d.TABLE", F.lit(0)).alias("t"),
+                           F.col("d.COLUMNS").alias("cols")).where(F.col("t").isNotNull())
     head = tables.select(F.lit("TABLE").alias("object_type"),
                          F.col("t.database_name").alias("database_name"),
                          F.col("t.schema_name").alias("schema_name"),

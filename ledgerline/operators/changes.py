@@ -245,12 +245,10 @@ def month_window(ts: Column, start_month: str, end_month: str) -> Column:
 
 
 def contact_backfill(contacts: DataFrame, companies: DataFrame, replica: DataFrame,
-                     start_month: str | None, end_month: str | None,
-                     cap: int | None = None) -> DataFrame:
+                     start_month: str | None, end_month: str | None) -> DataFrame:
     """Contacts created in an inclusive month window: diffed contacts of relevant
     ('1') accounts plus, undiffed, every replica-matched contact of non-relevant
-    ('0') accounts.  The window is optional; ``cap`` limits rows per branch in
-    a total order (contact id, then the other fields)."""
+    ('0') accounts.  The window is optional."""
     if start_month and end_month:
         contacts = contacts.where(month_window(F.col("sf_contact_create_date"),
                                                start_month, end_month))
@@ -259,10 +257,6 @@ def contact_backfill(contacts: DataFrame, companies: DataFrame, replica: DataFra
                              & any_field_differs(joined, CONTACT_FIELDS))
                 .transform(contact_records))
     inactive = joined.where(F.col("account_flag") == "0").transform(contact_records)
-    if cap is not None:
-        order = [F.col(c).asc_nulls_last() for c in CONTACT_OUTPUT]
-        relevant = relevant.distinct().orderBy(*order).limit(cap)
-        inactive = inactive.distinct().orderBy(*order).limit(cap)
     return relevant.unionByName(inactive).distinct()
 
 

@@ -36,12 +36,14 @@ def max_id(store: TableStore, table: str, id_col: str = "update_id") -> int:
 
 def enqueue(store: TableStore, table: str, records: DataFrame, order: Sequence[str],
             user: str = DEFAULT_USER, now: dt.datetime | str | None = None,
-            id_col: str = "update_id", dedupe: bool = True) -> DataFrame:
+            id_col: str = "update_id", dedupe: bool = True,
+            key: str | None = None) -> DataFrame:
     """Append ``records`` to outbox ``table`` with fresh ids, stamp and user.
 
     Returns exactly the appended rows, read back from the folder just written.
     ``order`` (record columns, NULLs last) decides the id order; it should be a
-    total order over the deduplicated records.
+    total order over the deduplicated records.  Records with a ``key`` are appended
+    once, however often they are enqueued.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = records.distinct() if dedupe else records
@@ -59,7 +61,7 @@ def enqueue(store: TableStore, table: str, records: DataFrame, order: Sequence[s
                                    for f in target.fields])
     elif "batch_id" in records.columns:
         cols = [c for c in cols if c != "batch_id"]
-    folder = store.append(table, stamped.select(*cols))
+    folder = store.append(table, stamped.select(*cols), key)
     return store.spark.read.schema(store.schema(table)).parquet(folder)
 
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.literals import as_datetime
 from ledgerline.functions.numbering import with_row_number
 
 
-def grid_cells(df: DataFrame, form: str, value_col: str = "value") -> Column:
+def grid_cells(df: DataFrame, form: str, width: int, value_col: str = "value") -> Column:
     """A grid row as an array of text cells: ``records`` (a struct), ``arrays``
-    or ``csv`` lines."""
+    or ``csv`` lines, of which the first ``width`` fields count."""
     if form == "records":
         return F.transform(F.array(*[F.col(f"{value_col}.{f.name}").cast("string")
                                      for f in df.schema[value_col].dataType.fields]),
@@ -22,7 +22,8 @@ def grid_cells(df: DataFrame, form: str, value_col: str = "value") -> Column:
     if form == "arrays":
         return F.transform(F.col(value_col), lambda x: x.cast("string"))
     if form == "csv":
-        return F.split(F.col(value_col), ",", -1)
+        fields = F.from_csv(value_col, ", ".join(f"c{i} string" for i in range(width)))
+        return F.array(*[fields[f"c{i}"] for i in range(width)])
     raise ValueError(f"unknown grid form {form!r}")
 
 
@@ -31,7 +32,7 @@ def normalize_grid(df: DataFrame, header: Sequence[str], form: str, order_col: s
     """Trimmed text rows padded with '' or cut to the header's width; NULL
     becomes ''; a first row equal to the header is dropped."""
     width = len(header)
-    cells = F.transform(grid_cells(df, form, value_col),
+    cells = F.transform(grid_cells(df, form, width, value_col),
                         lambda x: F.coalesce(F.trim(x), F.lit("")))
     padded = F.slice(F.concat(cells, F.array_repeat(F.lit(""), width)), 1, width)
     rows = df.select(order_col, padded.alias("cells"))
@@ -46,9 +47,10 @@ def resolve_distribution(groups: DataFrame, dist: DataFrame, defaults: dict[str,
                          order_col: str = "seq") -> DataFrame:
     """The first distribution row per report group (by ``order_col``), with
     missing fields taken from ``defaults``.  Groups without a row get defaults."""
-    first = (dist.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("grp_name").orderBy(F.col(order_col).asc_nulls_last())))
-        .where(F.col("_rn") == 1).drop("_rn", order_col))
+    others = [c for c in dist.columns if c not in ("grp_name", order_col)]
+    first = dist.groupBy("grp_name").agg(F.min(F.struct(
+        F.col(order_col).isNull(), order_col, *others)).alias("_first")).select(
+        "grp_name", *[F.col("_first")[c].alias(c) for c in others])
     joined = groups.select("grp_name").distinct().join(first, "grp_name", "left")
     fields = ["email_list", "cc_list", "email_subject", "email_message"]
     return joined.select("grp_name", *[

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.text import base_name
+from ledgerline.functions.text import base_name, strict_json
 
 
 @dataclass(frozen=True)
@@ -100,6 +100,13 @@ def elements(raw: DataFrame, feeds=FEEDS) -> DataFrame:
                          F.posexplode(array).alias("pos", "element"))
 
 
+def malformed_exports(raw: DataFrame, feeds=FEEDS) -> DataFrame:
+    """Documents of known feeds that are not one JSON value, such as cut-off files;
+    ``elements`` gives no rows for them."""
+    return raw.where(route(F.col("file_name"), feeds).isNotNull()
+                     & strict_json(F.col("payload")).isNull())
+
+
 def with_keys(rows: DataFrame, feeds=FEEDS) -> DataFrame:
     """Add every promoted key as text (numbers as JSON text, NULL when missing
     or JSON null) plus ``key_a``/``key_b``, the feed's two primary keys."""

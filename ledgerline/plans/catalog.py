@@ -40,4 +40,7 @@ def catalog_comment_refresh_job(store: TableStore, inventory: DataFrame, usage:
         ["database_name", "schema_name", "table_name"], "inner")
     store.replace("description_stage", stage_rows, partition_by=["batch_id"])
     catalog = consolidate_stages(store, ["description_stage"])
-    return ops.comment_statements(catalog, usage, owner)
+    described = ["object_type", "database_name", "schema_name", "table_name", "column_name"]
+    latest = catalog.groupBy(*described).agg(
+        F.max_by("description", "row_cre_dt").alias("description"))
+    return ops.comment_statements(latest, usage, owner)

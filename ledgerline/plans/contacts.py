@@ -46,11 +46,11 @@ def contact_sync_enqueue_job(store: TableStore, contacts: DataFrame, companies:
 def contact_backfill_enqueue_job(store: TableStore, contacts: DataFrame, companies: DataFrame,
                                  replica: DataFrame, start_month: str | None,
                                  end_month: str | None, now: dt.datetime | str,
-                                 cap: int | None = None, user: str = DEFAULT_USER,
+                                 user: str = DEFAULT_USER,
                                  outbox: str = CONTACT_OUTBOX) -> DataFrame:
     """Backfill a creation-month window into the outbox; returns the queued records
     (without their ids)."""
-    records = changes.contact_backfill(contacts, companies, replica, start_month, end_month, cap)
+    records = changes.contact_backfill(contacts, companies, replica, start_month, end_month)
     appended = enqueue(store, outbox, records, changes.CONTACT_OUTPUT, user=user, now=now)
     return appended.drop("update_id")
 
@@ -67,11 +67,6 @@ def manual_contact_seed_enqueue_job(store: TableStore, contacts: DataFrame, n: i
     return appended.drop("update_id")
 
 
-def stamped_records(records: DataFrame, now: dt.datetime | str,
-                    user: str = DEFAULT_USER) -> DataFrame:
-    return stamp_records(records, user, now)
-
-
 def redeliver_failed_job(store: TableStore, audit, now: dt.datetime | str,
                          user: str = DEFAULT_USER, outbox: str = CONTACT_OUTBOX) -> DataFrame:
     """Requeue outbox rows whose latest delivery failed, as fresh outbox rows

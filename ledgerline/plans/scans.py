@@ -36,8 +36,10 @@ def landing_job(store: TableStore, raw: DataFrame, feeds=ops.FEEDS) -> DataFrame
     """Land every routed document into its entity table (full refresh of all ten).
 
     The flattened rows are written once to a landing table; each entity table
-    is then a filtered projection of it.  Returns the landed rows.
+    is then a filtered projection of it.  Documents that can't be read go whole to
+    ``scan_rejects``.  Returns the landed rows.
     """
+    store.replace("scan_rejects", ops.malformed_exports(raw, feeds))
     store.replace("scan_landing", ops.landed_rows(raw, feeds), partition_by=["entity"])
     landed = store.read("scan_landing")
     for feed in feeds:

@@ -1,58 +1,84 @@
 """Staged release: changed contacts in numbered batches, released in order.
 
-The staging table carries each row's batch and state.  A release run takes the
-pending batches in ascending order up to the first failure: successful batches
-go to the outbox in one append (fresh ids in batch order) and become 'C', the
-failed batch becomes 'E', later batches stay 'N'.  Every state change is a new
-version of the staging table, and a transition only moves rows in the expected
-old state.
+The staging table is written once.  A small table beside it holds one row per
+batch with its state: 'N' new, 'P' in progress, 'C' complete, 'E' error.  A
+release run appends one batch after the other to the outbox and stops at the
+first failure; the next run takes up every batch that isn't complete.  The append
+of a batch has a key of its own, so a batch that a lost run left at 'P' is neither
+lost nor sent twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators import batching, changes
+from ledgerline.functions.numbering import with_row_number
+from ledgerline.operators import changes
 from ledgerline.operators.outbox import DEFAULT_USER, enqueue
 from ledgerline.sources.store import TableStore
 
 STAGING = "contact_staging"
+log = logging.getLogger(__name__)
+
+
+def _states(staging: str) -> str:
+    return f"{staging}_batches"
 
 
 def stage_job(store: TableStore, records: DataFrame, size: int,
               staging: str = STAGING) -> DataFrame:
-    """Number the records into batches of ``size`` (contact id, then the other
-    columns, NULLs last) and write the staging table with every flag 'N'."""
+    """Number the records (contact id, then the other columns, NULLs last) as
+    ``stg_id``, cut them into batches of ``size``, and mark every batch 'N'."""
     order = [F.col(c).asc_nulls_last() for c in
              ["contactid"] + [c for c in changes.CONTACT_OUTPUT if c != "contactid"]]
-    store.replace(staging, batching.assign_batches(records, order, size))
-    return store.read(staging)
+    numbered = with_row_number(records, order, "stg_id")
+    store.replace(staging, numbered.withColumn(
+        "batch_id", F.ceil(F.col("stg_id") / size).cast("long")))
+    store.replace(_states(staging), store.read(staging).select("batch_id").distinct()
+                  .withColumn("process_flag", F.lit("N")).coalesce(1))
+    return staged_rows(store, staging)
+
+
+def staged_rows(store: TableStore, staging: str = STAGING) -> DataFrame:
+    """The staging table with the state of each row's batch."""
+    return store.read(staging).join(store.read(_states(staging)), "batch_id")
+
+
+def _mark(store: TableStore, staging: str, batch: int, flag: str) -> None:
+    states = store.read(_states(staging))
+    store.replace(_states(staging), states.withColumn("process_flag", F.when(
+        F.col("batch_id") == batch, F.lit(flag)).otherwise(F.col("process_flag"))).coalesce(1))
 
 
 def release_job(store: TableStore, outbox: str, now: dt.datetime | str,
-                release_ok: Callable[[DataFrame], DataFrame] | None = None,
+                before_append: Callable[[int], None] | None = None,
                 user: str = DEFAULT_USER, staging: str = STAGING) -> DataFrame:
-    """Release pending batches in ascending order, stopping at the first failure.
+    """Release the batches that aren't complete in ascending order, stopping at the
+    first whose append fails; returns the staged rows with their states.
 
-    ``release_ok`` maps the pending batch ids to (batch_id, ok); by default
-    every batch succeeds.
+    ``before_append`` is called with each batch id; an error it raises counts as a
+    failure of the append.
     """
-    pending = batching.pending_batches(store.read(staging))
-    outcomes = (release_ok(pending) if release_ok else
-                pending.withColumn("ok", F.lit(True)))
-    plan = batching.release_plan(outcomes)
-    store.replace(staging, batching.transition(store.read(staging), plan, "N", "P"))
-    current = store.read(staging)
-    released = current.join(F.broadcast(plan.where("ok").select("batch_id")), "batch_id",
-                            "left_semi").where(F.col("process_flag") == "P")
-    records = released.select(*changes.CONTACT_OUTPUT, "batch_id")
-    order = ["batch_id"] + changes.CONTACT_OUTPUT
-    appended = enqueue(store, outbox, records, order, user=user, now=now, dedupe=False)
-    del appended
-    done = batching.transition(current, plan.where("ok"), "P", "C")
-    store.replace(staging, batching.transition(done, plan.where(~F.col("ok")), "P", "E"))
-    return store.read(staging)
+    table = store.read(staging)
+    staged = store.paths(staging)[0].rsplit("/", 1)[-1]
+    waiting = (store.read(_states(staging)).where("process_flag <> 'C'").orderBy("batch_id")
+               .select("batch_id").toLocalIterator())
+    for batch in [row.batch_id for row in waiting]:
+        _mark(store, staging, batch, "P")
+        records = table.where(F.col("batch_id") == batch).select(*changes.CONTACT_OUTPUT)
+        try:
+            if before_append:
+                before_append(batch)
+            enqueue(store, outbox, records, changes.CONTACT_OUTPUT, user=user, now=now,
+                    dedupe=False, key=f"release-{staged}-{batch}")
+        except Exception:
+            log.exception("batch %s was not released", batch)
+            _mark(store, staging, batch, "E")
+            break
+        _mark(store, staging, batch, "C")
+    return staged_rows(store, staging)

@@ -27,6 +27,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
     T.StructField("paths", T.ArrayType(T.StringType()), False),
+    T.StructField("added", T.BooleanType(), False),
     T.StructField("dropped", T.BooleanType(), False),
     T.StructField("partition_by", T.ArrayType(T.StringType()), False),
     T.StructField("schema_json", T.StringType(), False),
@@ -51,18 +52,23 @@ class TableStore:
         except AnalysisException:
             rows = []
         for row in sorted(rows, key=lambda r: (r.table_name, r.version)):
-            self._current[row.table_name] = (row.version, list(row.paths), row.dropped,
+            earlier = self._current[row.table_name][1] if row.added else []
+            self._current[row.table_name] = (row.version, earlier + row.paths, row.dropped,
                                              list(row.partition_by), row.schema_json)
 
     def _commit(self, name: str, paths: list[str], schema: T.StructType | None,
-                dropped: bool = False, partition_by: list[str] | None = None) -> int:
+                dropped: bool = False, partition_by: list[str] | None = None,
+                added: bool = False) -> int:
+        """Record the next version: its folders, or with ``added`` those that it
+        adds to the version before."""
         version = self.version(name) + 1
         schema_json = schema.json() if schema is not None else ""
-        row = (name, version, paths, dropped, partition_by or [], schema_json,
+        row = (name, version, paths, added, dropped, partition_by or [], schema_json,
                _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
         (self.spark.createDataFrame([row], MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self._manifest_path))
-        self._current[name] = (version, paths, dropped, partition_by or [], schema_json)
+        before = self._current[name][1] if added else []
+        self._current[name] = (version, before + paths, dropped, partition_by or [], schema_json)
         return version
 
     def _new_folder(self, name: str) -> str:
@@ -110,18 +116,20 @@ class TableStore:
         """Append rows; returns the folder holding exactly the appended rows.
 
         With a ``key`` (for example a stream's batch id) the append is
-        idempotent: a replay rewrites the same folder and adds it only once.
+        idempotent: a folder that is part of the table stays as it is, any other
+        is written anew.
         """
+        previous = self.paths(name) if self.exists(name) else []
         if key is None:
             folder = self._new_folder(name)
             df.write.mode("errorifexists").parquet(folder)
         else:
             folder = f"{self.root}/{name}/{key}"
+            if folder in previous:
+                return folder
             df.write.mode("overwrite").parquet(folder)
-        previous = self.paths(name) if self.exists(name) else []
         schema = self.schema(name) if previous else df.schema
-        if folder not in previous:
-            self._commit(name, previous + [folder], schema)
+        self._commit(name, [folder], schema, added=bool(previous))
         return folder
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:

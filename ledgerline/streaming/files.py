@@ -3,7 +3,8 @@
 A file stream over the landing folder remembers in its checkpoint which files
 it has taken, so a rerun loads only new files and a restart after a stop loads
 no file twice.  Each micro-batch is appended to the raw table with its load
-time and run label; source files stay in place.
+time and run label; a batch replayed after a stop between its append and its
+checkpoint keeps the label of the run that loaded it.  Source files stay in place.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def ingest_new_files(store: TableStore, table: str, folder: str, checkpoint: str
         rows = batch.withColumns({"load_timestamp": ts_literal(now),
                                   "run": F.lit(run).cast("int")})
         store.append(table, rows.select("file_name", "load_timestamp", "payload", "run"),
-                     key=f"run{run}-batch{batch_id}")
+                     key=f"batch{batch_id}")
 
     query = (stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
