@@ -33,7 +33,9 @@ SIMILARITY = 0.8
 HASHES, BANDS, BAND_VALUES = 128, 25, 5
 HASHES_AT_ONCE = 32
 TOLERANCE = 1e-6
-BLOCK_CLASSES = 1024
+BLOCK_CLASSES = 768
+#: Rows whose pairs a task holds at once, besides the rest of one group.
+ROWS_AT_ONCE = 1_000
 
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -118,9 +120,8 @@ GROUP = ["key", "band", "low_block", "high_block"]
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Sorted rows in tables that never split a group."""
     held: pa.Table | None = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches
+                  for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
         table = pa.Table.from_batches([batch])
         table = table if held is None else pa.concat_tables([held, table])
         same = np.ones(table.num_rows, bool)

@@ -154,7 +154,8 @@ def line_quality(text: Column, with_text: bool = False) -> Column:
                           .combine_chunks())
         return pa.StructArray.from_arrays(arrays, names)
 
-    return measure(text)
+    # Else a filter on the verdict would measure every text a second time.
+    return measure.asNondeterministic()(text)
 
 
 def clean_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:

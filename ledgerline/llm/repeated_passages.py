@@ -100,7 +100,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa
             rows = part.row_of(windows)
             new = np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]))
             first = np.flatnonzero(new[:len(windows)])
-            last = np.append(first[1:], len(windows)) - 1
+            last = np.append(first[1:], len(windows))[:len(first)] - 1
             begin, at, rows = windows[first], anchors[first], rows[first]
             whole = part.fingerprints(begin, windows[last] + min_bytes)
             yield pa.RecordBatch.from_pydict({
@@ -167,11 +167,11 @@ def _compare(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
         rows, begin = rows[again], begin[again]
         new = np.append(True, (rows[1:] != rows[:-1]) | (begin[1:] != begin[:-1] + 1))
         first = np.flatnonzero(new[:len(rows)])
-        last = np.append(first[1:], len(rows)) - 1
+        last = np.append(first[1:], len(rows))[:len(first)] - 1
         start = table.column("start").to_numpy()[rows[first]]
         yield pa.RecordBatch.from_pydict({
             "doc_id": table.column("doc_id").take(pa.array(rows[first])).combine_chunks(),
-            "start": start + begin[first], "end": start + begin[last[:len(first)]] + min_bytes})
+            "start": start + begin[first], "end": start + begin[last] + min_bytes})
 
 
 def repeated_ranges(documents: DataFrame, min_bytes: int = MIN_BYTES,
