@@ -70,16 +70,17 @@ def repeated_units(documents: DataFrame, paragraphs: bool = False,
     others; repeated rows repeat their units, and one of them stays.
     """
     spark = documents.sparkSession
-    folder = scratch_folder(spark, "units")
+    folder, kept = scratch_folder(spark, "units"), scratch_folder(spark, "kept-units")
     (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
      .mapInArrow(lambda it: _digests(it, paragraphs, min_words),
                  "doc_id bigint, digest bigint, check bigint, start bigint, end bigint")
      .write.parquet(folder))
     units = spark.read.parquet(folder)
-    first = (units.groupBy("digest", "check")
-             .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n"))
-             .filter("n > 1"))
-    return (units.join(first, ["digest", "check"])
+    # A table of its own leaves the join free to split units with very many copies.
+    (units.groupBy("digest", "check")
+     .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n"))
+     .filter("n > 1").write.parquet(kept))
+    return (units.join(spark.read.parquet(kept), ["digest", "check"])
             .filter(~F.struct("doc_id", "start").eqNullSafe(F.col("kept")))
             .select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.start").alias("kept_start")))
