@@ -47,17 +47,18 @@ def _lists(values: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> pa.Array
 
 def _matching_texts(batches: Iterator[pa.RecordBatch], n: int,
                     bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Texts with seeds in the bit map (all texts without one), as words and seeds."""
+    """Words and seeds of each text: the distinct seeds in the bit map, or without one
+    all seeds, as often as they occur."""
     for batch in batches:
         for part in slices(pc.utf8_lower(batch.column(1))):
             words, rows, seeds, first = _seeds(part, n)
             if bits is not None:
                 found = may_hold(bits, seeds)
                 seeds, first = seeds[found], first[found]
+                _, own = np.unique(in_row(seeds, rows[first]), return_index=True)
+                own.sort()
+                seeds, first = seeds[own], first[own]
             seed_rows = rows[first]
-            _, own = np.unique(in_row(seeds, seed_rows), return_index=True)
-            own.sort()
-            seeds, seed_rows = seeds[own], seed_rows[own]
             wanted = np.unique(seed_rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(wanted + part.first)),
@@ -69,9 +70,8 @@ def tile_coverage(item: np.ndarray, text: np.ndarray, min_match: int) -> int:
     """Words of ``item`` that greedy tiles of at least ``min_match`` words cover."""
     # A common run only holds words whose window is common, so the rest of the text
     # shrinks to breaks.
-    rows = np.zeros(len(text), np.int64)
-    own, _ = shingles(item, rows[:len(item)], min_match)
-    windows, first = shingles(text, rows, min_match)
+    own, _ = shingles(item, np.zeros(len(item), np.int64), min_match)
+    windows, first = shingles(text, np.zeros(len(text), np.int64), min_match)
     first = first[np.isin(windows, own)]
     near = np.zeros(len(text) + 1, bool)
     for i in range(min_match):
@@ -110,7 +110,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = MIN_
     ``item_words``, ``covered_words`` and ``coverage``.
 
     Items with equal texts count once, under their smallest id.  Items shorter than
-    ``min_match`` words, and null or empty texts, match nothing.
+    ``min_match`` words, null or empty texts, and documents without an id match nothing.
+    Repeated rows of a document count as one.
     """
     spark = documents.sparkSession
     folder = scratch_folder(spark, "leaks")
@@ -121,8 +122,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = MIN_
      .write.parquet(f"{folder}/items"))
     items = spark.read.parquet(f"{folder}/items")
 
-    item_seeds = items.select(F.col("id").alias("item_id"), F.size("words").alias("item_words"),
-                              F.explode("seeds").alias("seed"))
+    item_seeds = (items.select(F.col("id").alias("item_id"), F.size("words").alias("item_words"),
+                               F.explode("seeds").alias("seed"))
+                  .groupBy("item_id", "item_words", "seed").agg(F.count("*").alias("places")))
     shared = spark.sparkContext.broadcast(key_bits(item_seeds.select("seed")))
 
     (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -130,11 +132,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = MIN_
      .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
 
-    # A tile of n words holds n - min_match + 1 seeds, so each seed stands for at most
-    # min_match covered words.
+    # A tile of n words holds the seeds of n - min_match + 1 places of the item, so each
+    # place with a shared seed stands for at most min_match covered words.
     pairs = (texts.select(F.col("id").alias("doc_id"), F.explode("seeds").alias("seed"))
-             .join(item_seeds, "seed").groupBy("doc_id", "item_id", "item_words").count()
-             .filter(F.col("count") * min_match >= F.col("item_words") * min_coverage))
+             .join(item_seeds, "seed").groupBy("doc_id", "item_id", "item_words")
+             .agg(F.sum("places").alias("places"))
+             .filter(F.col("places") * min_match >= F.col("item_words") * min_coverage))
     tiled = (pairs.join(items.select(F.col("id").alias("item_id"), F.col("words").alias("item")),
                         "item_id")
              .join(texts.select(F.col("id").alias("doc_id"), F.col("words").alias("text")),
@@ -142,7 +145,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = MIN_
              .select("doc_id", "item_id", "item", "text")
              .mapInArrow(lambda it: _tile(it, min_match),
                          "doc_id bigint, item_id bigint, item_words bigint, covered_words bigint"))
-    return (tiled.withColumn("coverage", F.col("covered_words") / F.col("item_words"))
+    return (tiled.groupBy("doc_id", "item_id", "item_words")
+            .agg(F.max("covered_words").alias("covered_words"))
+            .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
             .filter(F.col("coverage") >= min_coverage))
 
 

@@ -304,10 +304,20 @@ def join_similar(documents: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
 
 def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id; all columns
-    stay, and so do documents without an id."""
-    others = join_similar(documents, similarity).filter("doc_id <> class_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """Of each group of similar documents the one with the smallest id, and of its
+    repeated rows one; all columns stay, and so do documents without an id."""
+    spark = documents.sparkSession
+    folder = scratch_folder(spark, "not-alone")
+    (join_similar(documents, similarity).groupBy("doc_id")
+     .agg((F.min("class_id") < F.col("doc_id")).alias("replaced"), F.count("*").alias("n"))
+     .filter("replaced or n > 1").write.parquet(folder))
+    found = spark.read.parquet(folder)
+    kept = documents.join(found.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    repeated = found.filter("not replaced").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(documents.join(repeated, "doc_id", "left_semi")
+                      .select(documents.columns).dropDuplicates(["doc_id"]))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,6 +142,16 @@ def test_links_match_all_pairs(documents):
         assert (row.class_id, row.n_links) == (min(group), len(links[row.doc_id]))
 
 
+def test_one_row_of_each_group_stays(spark, documents):
+    texts = [None, "", prose(1, 60), prose(1, 60), prose(2, 60)]
+    frame = documents(texts)
+    repeated = frame.union(frame.filter("doc_id in (1, 2, 4)"))
+    nameless = repeated.union(spark.createDataFrame([(None, texts[2], "y")], frame.schema))
+    kept = near_duplicates.keep_one_of_each(nameless)
+    assert kept.columns == frame.columns
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [0, 1, 2, 4, None]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 40).selectExpr("id as a", "id - 1 as b")
     found = connected_components(edges.union(spark.sql("select 100L, 101L")))
@@ -161,6 +171,14 @@ def test_reordered_benchmark_item_is_found(spark, documents):
     assert decontamination.remove_leaks(frame, benchmark).count() == 4
 
 
+def test_item_that_repeats_itself_is_found(spark, documents):
+    item = "row your boat " * 20
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    frame = documents([prose(1, 30) + " " + item, "row your boat row your boat"])
+    leaks = decontamination.find_leaks(frame.union(frame), benchmark).collect()
+    assert [(r.doc_id, r.item_words, r.covered_words) for r in leaks] == [(0, 60, 60)]
+
+
 def test_every_token_is_packed_once(documents):
     texts = [*ODD, *(prose(i, 37 * i) for i in range(1, 25)), "<|endoftext|> " + prose(1, 9)]
     frame = documents(texts)
