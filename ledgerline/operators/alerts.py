@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.literals import date_literal, ts_literal
 from ledgerline.functions.numbering import assign_surrogate_ids
+from ledgerline.session import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -114,31 +115,39 @@ def provider_banks(providers: DataFrame, banks: DataFrame) -> DataFrame:
 
 
 def product_enrollment(providers: DataFrame, product_status: DataFrame) -> DataFrame:
-    """Per provider, its distinct enrollments as (status, product, lastmodified date),
-    sorted by date, product, status with NULLs first.  No enrollment gives one
-    all-NULL element."""
+    """``providers`` (one row each) with ``enrollment``: the distinct enrollments as
+    (status, product, lastmodified date), sorted by date, product, status with NULLs
+    first.  No enrollment gives one all-NULL element."""
     distinct_rows = product_status.select(
         "providerid", "productlineid", "productname", "status", "enabled", "lastmodified"
     ).distinct()
-    joined = providers.select("providerid").join(distinct_rows, "providerid", "left")
-    collected = joined.groupBy("providerid").agg(F.sort_array(F.collect_list(F.struct(
+    collected = distinct_rows.groupBy("providerid").agg(F.sort_array(F.collect_list(F.struct(
         F.to_date("lastmodified").alias("lastmodified"), F.col("productname").alias("product"),
         F.col("status").alias("status")))).alias("e"))
-    return collected.select("providerid", F.transform("e", lambda x: F.struct(
+    enrollment = F.transform("e", lambda x: F.struct(
         x["status"].alias("status"), x["product"].alias("product"),
-        x["lastmodified"].alias("lastmodified"))).alias("enrollment"))
+        x["lastmodified"].alias("lastmodified")))
+    none = F.array(F.struct(
+        F.lit(None).cast(product_status.schema["status"].dataType).alias("status"),
+        F.lit(None).cast(product_status.schema["productname"].dataType).alias("product"),
+        F.lit(None).cast("date").alias("lastmodified")))
+    return providers.join(collected, "providerid", "left").select(
+        *providers.columns, F.coalesce(enrollment, none).alias("enrollment"))
 
 
 def provider_profile(txns: DataFrame, banks: DataFrame, product_status: DataFrame,
                      master: DataFrame, source_system_id: int = 6) -> DataFrame:
-    """One review row per provider group and bank, metrics as text."""
-    facts = provider_facts(txns)
-    providers = facts.select("providerid")
+    """One review row per provider group and bank, metrics as text.
+
+    The transactions are read once; lookups join onto the one row per provider.
+    """
     masters = master.where(F.col("sourcesystemid") == source_system_id).select(
         F.col("systemproviderid").alias("providerid"), "hb_provider_id")
-    rows = (facts.join(masters, "providerid", "left")
-            .join(product_enrollment(providers, product_status), "providerid", "left")
-            .join(provider_banks(providers, banks), "providerid", "left"))
+    accounts = banks.where(F.col("entity_type") == "Provider").select(
+        F.col("entity_id").alias("providerid"), "hb_bank_id").distinct()
+    rows = (product_enrollment(provider_facts(txns), product_status)
+            .join(masters, "providerid", "left")
+            .join(accounts, "providerid", "left"))
     return rows.select(
         "group_id", "providerid", "hb_provider_id", "hb_bank_id", "enrollment",
         F.col("distinct_acceptors").cast("string").alias("distinct_acceptors"),
@@ -192,7 +201,10 @@ def build_alerts(arrays: DataFrame, rule: AlertRule, now: dt.datetime | str) ->
 def stage_alerts(alerts: DataFrame, existing: DataFrame | None, rule: AlertRule,
                  now: dt.datetime | str) -> DataFrame:
     """Natural key ``<source system>_<alert id>``; a known key keeps its surrogate
-    id and creation time, a new one gets an id above every id used so far."""
+    id and creation time, a new one gets an id above every id used so far.
+
+    The matched alerts are written once, so the alerts aren't built a second time.
+    """
     staged = alerts.withColumns({
         "sourcesystemid": F.lit(rule.source_system_id).cast("int"),
         "src_uniq_cd": F.concat(F.lit(f"{rule.source_system_id}_"), F.col("id"))})
@@ -204,7 +216,9 @@ def stage_alerts(alerts: DataFrame, existing: DataFrame | None, rule: AlertRule,
         known = existing.select("src_uniq_cd", F.col("alert_id").alias("known_id"),
                                 F.col("row_cre_dt").alias("known_cre"))
         top = int(existing.agg(F.max("alert_id")).first()[0] or 0)
-    joined = staged.join(known, "src_uniq_cd", "left")
+    matched = scratch_folder(staged.sparkSession, "matched-alerts")
+    staged.join(known, "src_uniq_cd", "left").write.parquet(matched)
+    joined = staged.sparkSession.read.parquet(matched)
     fresh = assign_surrogate_ids(joined.where(F.col("known_id").isNull()),
                                  [F.col("src_uniq_cd").asc()], "alert_id", after=top)
     kept = joined.where(F.col("known_id").isNotNull()).withColumn("alert_id", F.col("known_id"))

@@ -36,6 +36,11 @@ def clean_tax_id(providers: DataFrame) -> DataFrame:
                             digits_only(F.col("pmtaxid")).alias("clean_tin"))
 
 
+# Key column of each role in enriched claims.
+ENRICHED_ROLE_KEYS = {i: "billing_key" if c == "dimproviderkey" else c
+                      for i, _, c in PROVIDER_ROLES}
+
+
 def role_lookup(spark) -> DataFrame:
     return spark.createDataFrame([(i, n) for i, n, _ in PROVIDER_ROLES],
                                  "npi_role_id int, npi_role string")
@@ -116,6 +121,14 @@ def explode_provider_roles(fact: DataFrame, providers: DataFrame) -> DataFrame:
     return rows.select("factclaimid", "npi_role_id", "role_provider_key", "npi", "tin")
 
 
+def dated_provider_roles(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Claim-role rows of enriched claims with transaction dates."""
+    rows = explode_roles(claims, providers, ENRICHED_ROLE_KEYS)
+    return rows.select("factclaimid", "npi_role_id", "role_provider_key",
+                       F.col("clnsd_npi").alias("npi"), F.col("clnsd_tax_id").alias("tin"),
+                       "transaction_date")
+
+
 def npi_lookup(providers: DataFrame, registry: DataFrame) -> DataFrame:
     """Registry entry of each provider's NPI (exact match, no trimming)."""
     reg = registry.select(F.col("npi"), "entity_type_code", "provider_name")
@@ -140,8 +153,7 @@ def find_provider_claims(claims: DataFrame, providers: DataFrame, registry: Data
     if tin is not None:
         match = match | (F.col("clnsd_tax_id") == F.lit(tin))
     hits = claims.where(match & (F.col("transaction_date") >= date_literal(min_date)))
-    key_cols = {i: ("billing_key" if c == "dimproviderkey" else c) for i, _, c in PROVIDER_ROLES}
-    rows = explode_roles(hits, providers, key_cols)
+    rows = explode_roles(hits, providers, ENRICHED_ROLE_KEYS)
     reg = registry.select(F.col("npi").alias("reg_npi"), "entity_type_code", "provider_name")
     out = (rows
            .join(source_systems.select("sourcesystemid", "sourcesystemname"), "sourcesystemid",

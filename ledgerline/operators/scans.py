@@ -162,16 +162,19 @@ def feed_element_counts(raw: DataFrame, feeds=FEEDS) -> DataFrame:
                        "payload_bytes")
 
 
-def latest_loads(raw: DataFrame) -> DataFrame:
+def latest_loads(raw: DataFrame, with_payload: bool = True) -> DataFrame:
     """Per file name: latest load stamp, number of loads, whether all loads hold
-    the same payload, and the payload of the latest load (greatest text on a
-    tie)."""
+    the same payload and, on request, the payload of the latest load (greatest
+    text on a tie).  Payloads are compared by digest, so that without the last
+    column none is shuffled."""
+    latest = ["load_timestamp", "payload"] if with_payload else ["load_timestamp"]
+    digest = F.sha2("payload", 256)
     return raw.groupBy("file_name").agg(
-        F.max(F.struct("load_timestamp", "payload")).alias("_l"),
+        F.max(F.struct(*latest)).alias("_l"),
         F.count(F.lit(1)).alias("loads"),
-        (F.min("payload") == F.max("payload")).alias("same_payload")).select(
+        (F.min(digest) == F.max(digest)).alias("same_payload")).select(
         "file_name", F.col("_l.load_timestamp").alias("load_timestamp"), "loads",
-        "same_payload", F.col("_l.payload").alias("payload"))
+        "same_payload", *(F.col(f"_l.{name}").alias(name) for name in latest[1:]))
 
 
 # The wide asset table: member name and kind of each of its 49 attributes,

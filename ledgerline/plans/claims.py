@@ -45,7 +45,5 @@ def claim_finder_job(store: TableStore, fact: DataFrame, dates: DataFrame, provi
 def claims_by_tax_id_report(fact: DataFrame, dates: DataFrame, providers: DataFrame,
                             clients: DataFrame, now: dt.datetime | str) -> DataFrame:
     """Claim counts and date ranges for every billing tax id and role."""
-    roles = ops.explode_provider_roles(fact, providers)
-    when = dated_claims(fact, dates, providers, clients, now).select(
-        "factclaimid", "transaction_date")
-    return ops.claims_by_tax_id(roles.join(when, "factclaimid", "inner"))
+    claims = dated_claims(fact, dates, providers, clients, now)
+    return ops.claims_by_tax_id(ops.dated_provider_roles(claims, providers))

@@ -22,7 +22,7 @@ def scan_feed_element_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_scan_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest load per export file, with its load count."""
-    return ops.latest_loads(_raw(spark, tables_dir)).drop("payload")
+    return ops.latest_loads(_raw(spark, tables_dir), with_payload=False)
 
 
 def flatten_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Taken from the ``spark.checkpoint.dir`` setting, else from the context's
-    checkpoint directory.  Raises when neither is set: jobs never fall back to
-    a machine-local folder.
+    checkpoint directory.  When neither is set, a single-machine session gets a
+    private temporary folder, and a session on a cluster raises.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:

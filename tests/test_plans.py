@@ -25,3 +25,21 @@ def test_diff_reads_only_needed_columns_and_pushes_the_flag(spark, data_root):
     assert all("phone:" not in s and "lastname:" not in s for s in schemas)
     assert "PushedFilters: [IsNotNull(mkt_relevant), In(mkt_relevant" in text or \
         "In(mkt_relevant, [0,1])" in text
+
+
+def test_profile_reads_card_activity_once(spark, data_root):
+    from ledgerline.operators.alerts import provider_profile
+    from ledgerline.sources.tables import read_table
+    txns, banks, status = (read_table(spark, f"{data_root}/sf0.01", name) for name in (
+        "vcc_activity", "bank_account", "provider_product_status"))
+    master = spark.createDataFrame(
+        [(1, 6, 10)], "systemproviderid long, sourcesystemid int, hb_provider_id long")
+    text = _plan(provider_profile(txns, banks, status, master))
+    assert text.count("vcc_activity.parquet") == 1
+
+
+def test_deduplicating_loads_shuffles_no_payload(spark, data_root):
+    from ledgerline.plans import scans
+    text = _plan(scans.dedupe_scan_loads(spark, f"{data_root}/sf0.01"))
+    assert "max(struct(load_timestamp, load_timestamp" in text
+    assert "payload, payload" not in text
