@@ -9,7 +9,9 @@ so their number grows with the logarithm of the number of batches.
 
 The windows at each common suffix are then compared whole.  All windows with one anchor
 form a stretch; equal stretches are grouped by fingerprint, and only different
-stretches with a common suffix need their bytes compared.
+stretches with a common suffix need their bytes compared.  A passage that very many
+documents hold in different surroundings gives one suffix very many stretches; their
+windows are dealt by fingerprint, so no task takes them all.
 """
 
 from __future__ import annotations
@@ -33,8 +35,9 @@ BATCHES = 4
 #: Texts are read in slices of this size; the work on one takes about 200 times that.
 SLICE_BYTES = 1 << 19
 ROWS_AT_ONCE = 1_000
-#: Different stretches with one common suffix that a task compares at once.
-GROUP_STRETCHES = 50_000
+#: Up to so many different stretches with one common suffix are compared by one task;
+#: the windows of more are dealt over all tasks.
+GROUP_STRETCHES = 5_000
 
 STRETCH = ("doc_id bigint, start bigint, windows int, suffix bigint, stretch bigint")
 
@@ -125,15 +128,28 @@ def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Recor
                                    for s in own], pa.binary())})
 
 
+def _windows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the listed stretches of each document, with its fingerprint."""
+    for batch in batches:
+        for i, own in enumerate(batch.column(2).to_pylist()):
+            data = np.frombuffer(batch.column(1)[i].as_py().encode(), np.uint8)
+            part = TextSlice(0, data, np.array([0, len(data)]))
+            counts = np.array([s["windows"] for s in own])
+            at = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in own])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(np.full(len(at), batch.column(0)[i].as_py(), np.int64)),
+                "start": at, "copied": np.repeat([s["copied"] for s in own], counts),
+                "window": part.fingerprints(at, at + min_bytes).view(np.int64)})
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of rows sorted by suffix and part that never split such a group."""
+    """Tables of rows sorted by suffix that never split the rows of one."""
     held: list[pa.RecordBatch] = []
     for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches
                   for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
-        suffix, part = batch.column("suffix").to_numpy(), batch.column("part").to_numpy()
-        tail = int(((suffix == suffix[-1]) & (part == part[-1])).argmax())
-        if held and (held[-1].column("suffix")[-1].as_py(), held[-1].column("part")[-1].as_py()
-                     ) != (suffix[0], part[0]):
+        suffix = batch.column("suffix").to_numpy()
+        tail = int((suffix == suffix[-1]).argmax())
+        if held and held[-1].column("suffix")[-1].as_py() != suffix[0]:
             yield pa.Table.from_batches(held)
             held = []
         if tail:
@@ -158,9 +174,6 @@ def _compare(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
         begin = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
         at = part.offsets[rows] + begin
         prints = part.fingerprints(at, at + min_bytes)
-        numbers, parts = table.column("part").to_numpy(), table.column("parts").to_numpy()
-        own = prints % parts[rows].astype(np.uint64) == numbers[rows].astype(np.uint64)
-        rows, begin, prints = rows[own], begin[own], prints[own]
         suffixes = table.column("suffix").to_numpy().view(np.uint64)
         again = repeated(mix(prints + mix(suffixes)[rows]))
         again &= ~table.column("copied").to_numpy()[rows]
@@ -174,8 +187,24 @@ def _compare(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
             "start": start + begin[first], "end": start + begin[last] + min_bytes})
 
 
-def repeated_ranges(documents: DataFrame, min_bytes: int = MIN_BYTES,
-                    batches: int = BATCHES) -> DataFrame:
+def _dealt_windows(cut: DataFrame, min_bytes: int, folder: str) -> DataFrame:
+    """Byte ranges of the windows that occur more than once in the listed stretches,
+    without those of stretches that occur as a whole again."""
+    spark = cut.sparkSession
+    (cut.mapInArrow(lambda it: _windows(it, min_bytes),
+                    "doc_id bigint, start bigint, copied boolean, window bigint")
+     .write.parquet(f"{folder}/windows"))
+    windows = spark.read.parquet(f"{folder}/windows")
+    # A table of its own leaves the join free to split windows with very many rows.
+    (windows.groupBy("window").count().filter("count > 1").select("window")
+     .write.parquet(f"{folder}/windows-again"))
+    return (windows.filter("not copied")
+            .join(spark.read.parquet(f"{folder}/windows-again"), "window", "left_semi")
+            .select("doc_id", "start", (F.col("start") + min_bytes).alias("end")))
+
+
+def repeated_ranges(documents: DataFrame, min_bytes: int = MIN_BYTES, batches: int = BATCHES,
+                    group_stretches: int = GROUP_STRETCHES) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) of the UTF-8 texts that together
     cover every string of ``min_bytes`` bytes which also starts anywhere else.  Ranges
     may overlap.  Rows without an id are left out; shorter, empty and null texts have no
@@ -210,25 +239,28 @@ def repeated_ranges(documents: DataFrame, min_bytes: int = MIN_BYTES,
 
     kinds.write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
-    parts = F.ceil(F.col("count") / GROUP_STRETCHES).cast("int")
-    mixed = kinds.groupBy("suffix").count().filter("count > 1").select(
-        "suffix", parts.alias("parts"))
-    wanted = (kinds.join(mixed, "suffix", "left_semi")
-              .select("first.*", "suffix", (F.col("n") > 1).alias("copied"))
-              .groupBy("doc_id").agg(F.collect_list(
-                  F.struct("start", "windows", "suffix", "copied")).alias("own")))
-    wanted.write.parquet(f"{folder}/wanted")
+    (kinds.groupBy("suffix").count().filter("count > 1")
+     .select("suffix", (F.col("count") > group_stretches).alias("dealt"))
+     .write.parquet(f"{folder}/mixed"))
+    (kinds.join(spark.read.parquet(f"{folder}/mixed"), "suffix")
+     .select("first.*", "suffix", "dealt", (F.col("n") > 1).alias("copied"))
+     .groupBy("doc_id", "dealt").agg(F.collect_list(
+         F.struct("start", "windows", "suffix", "copied")).alias("own"))
+     .write.parquet(f"{folder}/wanted"))
     wanted = spark.read.parquet(f"{folder}/wanted")
-    cut = (texts.filter(is_among(F.col("doc_id"), wanted.select("doc_id")))
-           .join(wanted, "doc_id").select("doc_id", "text", "own")
-           .mapInArrow(lambda it: _cut(it, min_bytes),
-                       "doc_id bigint, start bigint, suffix bigint, copied boolean, bytes binary"))
-    compared = (cut.join(mixed, "suffix")
-                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                .repartition("suffix", "part").sortWithinPartitions("suffix", "part")
+
+    def with_text(own: DataFrame) -> DataFrame:
+        return (texts.filter(is_among(F.col("doc_id"), own.select("doc_id")))
+                .join(own, "doc_id").select("doc_id", "text", "own"))
+
+    compared = (with_text(wanted.filter("not dealt"))
+                .mapInArrow(lambda it: _cut(it, min_bytes), "doc_id bigint, start bigint, "
+                            "suffix bigint, copied boolean, bytes binary")
+                .repartition("suffix").sortWithinPartitions("suffix")
                 .mapInArrow(lambda it: _compare(it, min_bytes),
                             "doc_id bigint, start bigint, end bigint"))
-    return copied.union(compared)
+    dealt = _dealt_windows(with_text(wanted.filter("dealt")), min_bytes, folder)
+    return copied.union(compared).union(dealt)
 
 
 def _remove(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:

@@ -107,6 +107,21 @@ def test_repeated_bytes_match_brute_force(documents):
         assert row.n_spans == np.diff(np.append(0, gone).astype(int)).clip(0).sum()
 
 
+def test_passage_in_many_surroundings_is_dealt_by_window(documents):
+    passage = prose(6, 60)
+    texts = [prose(100 + i, 40) + passage + prose(200 + i, 40) for i in range(30)]
+    data = [text.encode() for text in texts]
+    counts = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
+    covered = {i: set() for i in range(len(texts))}
+    ranges = repeated_passages.repeated_ranges(documents(texts), group_stretches=5)
+    assert "explode(" not in ranges._jdf.queryExecution().toString()  # no row goes to many tasks
+    for row in ranges.collect():
+        covered[row.doc_id].update(range(row.start, row.end))
+    for i, own in enumerate(data):
+        assert covered[i] == {at + k for at in range(len(own) - 199)
+                              if counts[own[at:at + 200]] > 1 for k in range(200)}
+
+
 def test_earliest_line_stays(documents):
     line = "the same line of more than ten words stands here and there"
     texts = [None, f"short\n{line}", f"é\n  {line.upper()} \nshort", line]
