@@ -2,8 +2,8 @@
 
 Units are normalised (white space between words and the case of ASCII letters don't
 count), their digests are grouped over all documents, and the earliest occurrence by
-document id and position stays.  Units of fewer than ten words stay too: short lines
-repeat by chance.
+document id and position stays.  Callers may spare units of few words, which can repeat
+by chance; a line in a script without spaces is one word, whatever its length.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ledgerline.llm.texts import BASE, INVERSE, WHITE_SPACE, TextSlice, combine,
 from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import read_table
 
+#: Units with fewer words stay unless the caller asks for them.
 MIN_WORDS = 10
 UPPER_CASE = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 
@@ -97,5 +98,5 @@ def remove_units(documents: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of ten words or more that stands earlier in the corpus."""
-    return repeated_units(read_table(spark, tables_dir, "documents"))
+    """Every line with a word that stands earlier in the corpus."""
+    return repeated_units(read_table(spark, tables_dir, "documents"), min_words=1)

@@ -133,6 +133,14 @@ def test_earliest_line_stays(documents):
     assert kept == {0: None, 1: texts[1], 2: "é\n\nshort", 3: ""}
 
 
+def test_short_lines_and_lines_without_spaces_are_found(spark, documents, tmp_path):
+    line = "日本語の長い行には空白がありません"
+    documents([f"Read more\n{line}", f"\n \n{line}\nread  more"]).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    found = repeated_lines.repeated_document_lines(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(1, 3, 20, 0, 10), (1, 21, 31, 0, 0)]
+
+
 def test_links_match_all_pairs(documents):
     texts = list(ODD)
     for seed in range(8):
