@@ -9,6 +9,7 @@ mix letters with digits or symbols.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,15 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.boosting import fit_trees
+from ledgerline.llm.filters import is_among
 from ledgerline.llm.texts import WHITE_SPACE, TextSlice, slices
 from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import read_table
 
-#: Bounds of what is fitted: labelled rows, and terms in the lexicon.
+#: About so many labelled rows fit the trees and the calibration.
 TRAINING_ROWS = 20_000
-LEXICON_TERMS = 20_000
-#: A lexicon term's least number of toxic texts, and its least log-odds.
+#: A lexicon term's least number of toxic texts among up to TERM_LABELS labels.  Each
+#: doubling of the labels asks for one more, as more terms reach a number by chance.
 TERM_TEXTS = 4
+TERM_LABELS = 20_000
+#: A lexicon term's least log-odds.
 TERM_LOG_ODDS = 3.0
 #: Bytes of a word's beginning that are terms too.
 BEGINNINGS = (4, 5, 6)
@@ -109,10 +113,10 @@ def learn_lexicon(training: DataFrame) -> np.ndarray:
     clean = F.col("texts") - F.col("toxic")
     log_odds = (F.log((F.col("toxic") + 0.5) / (float(totals[1]) - F.col("toxic") + 0.5))
                 - F.log((clean + 0.5) / (float(other) - clean + 0.5)))
-    found = (counts.filter(F.col("toxic") >= TERM_TEXTS).withColumn("odds", log_odds)
-             .filter(F.col("odds") >= TERM_LOG_ODDS)
-             .orderBy(F.desc("odds"), "term").limit(LEXICON_TERMS).select("term").collect())
-    return np.sort(np.array([row[0] for row in found], np.int64).view(np.uint64))
+    least = TERM_TEXTS + math.log2(max(1.0, totals[0] / TERM_LABELS))
+    found = (counts.filter(F.col("toxic") >= least).filter(log_odds >= TERM_LOG_ODDS)
+             .select("term").toArrow())
+    return np.sort(found.column(0).to_numpy().view(np.uint64))
 
 
 def toxicity_features(text: Column, lexicon: np.ndarray) -> Column:
@@ -156,9 +160,10 @@ def toxicity_features(text: Column, lexicon: np.ndarray) -> Column:
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document.
 
-    ``labels`` (``doc_id``, ``toxic``) are the rows to learn from; at most about
-    TRAINING_ROWS of them, picked by a hash of the id, are used.  Without labels of
-    both kinds all scores are the share of toxic ones.
+    ``labels`` (``doc_id``, ``toxic``) are the rows to learn from.  The lexicon counts
+    the texts of all; the trees and the calibration are fitted on about TRAINING_ROWS of
+    them, picked by a hash of the id.  Without labels of both kinds all scores are the
+    share of toxic ones.
     """
     spark = documents.sparkSession
     labels = labels.filter("doc_id is not null and toxic in (0, 1)").select(
@@ -171,7 +176,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
      .write.parquet(folder))
     training = spark.read.parquet(folder)
-    lexicon = learn_lexicon(training)
+    # Only labelled texts are shuffled.
+    labelled = (documents.select("doc_id", "text")
+                .filter(is_among(F.col("doc_id").cast("bigint"),
+                                 labels.select(F.col("doc_id").cast("bigint"))))
+                .join(labels.dropDuplicates(["doc_id"]), "doc_id"))
+    lexicon = learn_lexicon(labelled)
     measured = f"{folder}-features"
     (training.select("doc_id", "label", toxicity_features(F.col("text"), lexicon).alias("f"))
      .select("doc_id", "label", "f.*").coalesce(4).write.parquet(measured))

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from ledgerline.llm import (
     warc,
 )
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.texts import slices
 from ledgerline.llm.tokens import vocabulary_path
 
 WORDS = ["alder", "birch", "cedar", "ébène", "fir", "ginkgo", "holly", "iris", "juniper", "larch",
@@ -247,6 +249,19 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert sum(right) >= 95
 
 
+def test_lexicon_counts_all_labels(spark, documents, monkeypatch):
+    texts = [prose(i, 40) + (" snorkelwit" if i % 50 == 0 else "") for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(600)],
+                                   "doc_id long, toxic int")
+    learned, learn = [], toxicity.learn_lexicon
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 60)
+    monkeypatch.setattr(toxicity, "learn_lexicon",
+                        lambda training: learned.append(learn(training)) or learned[0])
+    toxicity.score_toxicity(documents(texts), labels)
+    word = next(slices(pa.array(["snorkelwit"])))
+    assert word.fingerprints(np.array([0]), np.array([10]))[0] in learned[0]
+
+
 @pytest.fixture(scope="module")
 def unigram():
     """The counter and the tokenizer library over one small unigram vocabulary."""
@@ -263,10 +278,6 @@ def unigram():
 
 
 def test_token_counts_match_the_tokenizer(unigram):
-    import pyarrow as pa
-
-    from ledgerline.llm.texts import slices
-
     counter, tokenizer = unigram
     texts = ["", "a", " a  b ", "日本 ß\nx\ty", "the the then", "x" * 600, *(prose(i, 40) for i in range(50))]
     counts = np.concatenate([counter.count(part) for part in slices(pa.array(texts))])
