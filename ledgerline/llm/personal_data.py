@@ -5,9 +5,11 @@ spans.  Looser patterns propose further candidates, overlapping ones included; b
 trees score each from its format and the text around it, and those above a calibrated
 threshold are added where they overlap nothing chosen before.
 
-The trees learn from the texts themselves: a candidate that a certain span covers is a
-positive example, any other a negative one.  The threshold is the lowest score at which
-nearly all calibration candidates are positive.
+The trees learn from the texts themselves.  Certain addresses and phone numbers are
+rewritten without the marks that the strict patterns need, and what the looser patterns
+propose there, amid the same text, is a positive example; a candidate that overlaps no
+certain span is a negative one.  The threshold is the lowest score at which nearly all
+candidates kept for calibration are positive.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ CONTEXT_CHARS = 24
 FEATURES = ("length", "digits", "letters", "separators", "has_at", "has_plus", "brackets",
             "dots", "hinted", "joined_before", "joined_after")
 
+#: About so many candidates fit the trees; all others calibrate the threshold.
 TRAINING_CANDIDATES = 20_000
 CALIBRATION_SHARE = 0.25
 #: Share of positives that the candidates above the threshold must have.
@@ -154,6 +157,23 @@ def candidate_spans(text: Column) -> Column:
     return F.concat(*(F.coalesce(spans, none) for spans in found))
 
 
+def _unmarked(text: Column, certain: Column) -> Column:
+    """Certain addresses and phone numbers without their strict marks, and the text
+    beside them.  Every other phone number loses its country code too."""
+    def rewrite(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        value = F.substring(text, start + 1, end - start)
+        begin = F.greatest(start - CONTEXT_CHARS, F.lit(0))
+        plain = (F.when(span["kind"] == "email", F.replace(value, F.lit("@"), F.lit(" [at] ")))
+                 .when(start % 2 == 0, F.substring(value, F.lit(2), F.length(value)))
+                 .otherwise(F.regexp_replace(value, r"^\+[0-9]{1,3}[\x20.-]*", "")))
+        return F.struct(span["kind"].alias("kind"), plain.alias("value"),
+                        F.substring(text, begin + 1, start - begin).alias("before"),
+                        F.substring(text, end + 1, F.lit(CONTEXT_CHARS)).alias("after"))
+
+    return F.transform(F.filter(certain, lambda s: s["kind"].isin("email", "phone")), rewrite)
+
+
 def _overlaps(spans: Column, span: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
 
@@ -163,23 +183,34 @@ def _probability(model: BoostedTrees, candidate: Column) -> Column:
 
 
 def fit_candidates(found: DataFrame) -> tuple[BoostedTrees, float]:
-    """Trees and threshold from ``certain`` and ``candidates`` of the texts; at most
-    about TRAINING_CANDIDATES candidates are used, picked by a hash."""
-    total = found.agg(F.coalesce(F.sum(F.size("candidates")), F.lit(0))).first()[0]
-    part = F.pmod(F.xxhash64("candidate"), F.lit(1 << 20)) / (1 << 20)
-    examples = (found.select("certain", F.explode("candidates").alias("candidate"))
-                .filter(part < TRAINING_CANDIDATES / max(total, TRAINING_CANDIDATES))
-                .select("candidate.*", _overlaps(F.col("certain"), F.col("candidate"))
-                        .cast("int").alias("label"),
-                        (F.pmod(F.xxhash64("candidate", F.lit(1)), F.lit(100))
-                         < 100 * CALIBRATION_SHARE).alias("calibrates"))
-                .coalesce(1).persist())
-    model = fit_trees(examples.filter("not calibrates"), FEATURES)
+    """Trees and threshold from ``certain``, ``candidates`` and ``unmarked`` of the texts;
+    a hash picks the candidates that fit the trees."""
+    total = found.agg(F.coalesce(F.sum(F.size("candidates") + F.size("unmarked")), F.lit(0))
+                      ).first()[0]
+    others = (found.select("certain", F.explode("candidates").alias("candidate"))
+              .filter(~_overlaps(F.col("certain"), F.col("candidate")))
+              .select("candidate", F.xxhash64("candidate").alias("key"), F.lit(0).alias("label")))
+    begin = F.length("before")
+    rewritten = F.array(F.struct(begin.alias("start"), (begin + F.length("value")).alias("end")))
+    positive = (found.select(F.explode("unmarked").alias("own")).select("own.*")
+                .select("kind", rewritten.alias("own"),
+                        F.xxhash64("before", "value", "after").alias("key"),
+                        F.explode(candidate_spans(F.concat("before", "value", "after")))
+                        .alias("candidate"))
+                .filter((F.col("kind") == F.col("candidate.kind"))
+                        & _overlaps(F.col("own"), F.col("candidate")))
+                .select("candidate", "key", F.lit(1).alias("label")))
+    share = min(1 - CALIBRATION_SHARE, TRAINING_CANDIDATES / max(total, 1))
+    examples = others.union(positive).select(
+        "candidate.*", "label",
+        (F.pmod("key", F.lit(1 << 20)) >= share * (1 << 20)).alias("calibrates"))
+    training = examples.filter("not calibrates").coalesce(1).persist()
+    model = fit_trees(training, FEATURES)
+    training.unpersist()
     scores = (examples.filter("calibrates")
               .select(F.round(model.probability([F.col(n) for n in FEATURES]), 3).alias("score"),
                       "label").groupBy("score").agg(F.sum("label"), F.count("*"))
               .orderBy(F.desc("score")).collect())
-    examples.unpersist()
     threshold, right, seen = 2.0, 0, 0
     for score, positive, n in scores:
         right, seen = right + positive, seen + n
@@ -212,8 +243,10 @@ def personal_spans(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> D
     spark = documents.sparkSession
     folder = scratch_folder(spark, "personal")
     text = F.coalesce(F.col("text"), F.lit(""))
-    documents.select(*keep, certain_spans(text).alias("certain"),
-                     candidate_spans(text).alias("candidates")).write.parquet(folder)
+    (documents.select(*keep, text.alias("__text"), certain_spans(text).alias("certain"))
+     .select(*keep, "certain", candidate_spans(F.col("__text")).alias("candidates"),
+             _unmarked(F.col("__text"), F.col("certain")).alias("unmarked"))
+     .write.parquet(folder))
     found = spark.read.parquet(folder)
     model, threshold = fit_candidates(found)
     added = _add_candidates(F.col("certain"), F.col("candidates"), model, threshold)

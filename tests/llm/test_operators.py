@@ -238,6 +238,17 @@ def test_certain_spans_and_redaction(documents):
     assert redacted[2].startswith("mail [EMAIL][EMAIL] or [IP]")
 
 
+def test_unmarked_addresses_and_numbers_are_added(documents):
+    texts = [f"{prose(i, 5 + i % 7)} +1 ({200 + i}) 555-{1000 + 7 * i} {prose(i, 9)} on 2024-01-{10 + i % 20} "
+             f"for name{i}@mail{i % 9}.example.com {prose(i, 6)} 10 20 {30 + i % 60} " for i in range(400)]
+    texts += ["Ask at (212) 555-0100 today", "or write to name [at] example.com", "from 2024-02-11 on"]
+    rows = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans]
+            for r in personal_data.personal_spans(documents(texts)).filter("doc_id >= 400").collect()}
+    assert rows[400] == [("phone", "(212) 555-0100")]
+    assert [kind for kind, _ in rows[401]] == ["email"] and "name [at] example.com" in rows[401][0][1]
+    assert rows[402] == []
+
+
 def test_toxicity_on_held_out_texts(spark, documents):
     texts = [None, ""] + [prose(i, 60) + (" you grumblefish, blatherskite " * 2 if i % 3 == 0 else "")
                           for i in range(2, 300)]
