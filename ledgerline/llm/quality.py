@@ -6,7 +6,8 @@ Line rules:
 * punctuation: more than one ASCII punctuation mark per word, or fewer than three
   words and no mark that ends a sentence;
 * navigation: at least two separators (``|``, ``>``) and one for every five words;
-* boilerplate: the line holds one of ``BOILERPLATE``, upper or lower case.
+* boilerplate: at least half of the line's words belong to phrases of ``BOILERPLATE``,
+  upper or lower case; prose that mentions one stays.
 
 A document is rejected outright when it has under 50 words or when over half of its
 words lie in repeated three-word windows, and by its lines when less than half of
@@ -29,6 +30,7 @@ MIN_KEPT_SHARE = 0.5
 MAX_MARKS_PER_WORD = 1.0
 SHORT_LINE_WORDS = 3
 SEPARATORS_PER_WORD = 0.2
+BOILERPLATE_SHARE = 0.5
 
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript",
@@ -53,17 +55,21 @@ def _running(marked: np.ndarray) -> np.ndarray:
     return total
 
 
-def _boilerplate_lines(part: TextSlice, starts: np.ndarray) -> np.ndarray:
+def _boilerplate_words(part: TextSlice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many words of each line belong to boilerplate phrases."""
     lowered = part.data.tobytes().lower()
-    found = []
+    words = np.zeros(len(starts), np.int64)
     for phrase in map(str.encode, BOILERPLATE):
         at = lowered.find(phrase)
         while at >= 0:
-            found.append(at)
+            line, end = np.searchsorted(starts, at, side="right") - 1, at + len(phrase)
+            # A code point has four bytes at most.
+            before = lowered[max(at - 4, starts[line]):at].decode(errors="ignore")[-1:]
+            after = lowered[end:min(end + 4, ends[line])].decode(errors="ignore")[:1]
+            if end <= ends[line] and not before.isalnum() and not after.isalnum():
+                words[line] += len(phrase.split())
             at = lowered.find(phrase, at + 1)
-    marked = np.zeros(len(starts), bool)
-    marked[np.searchsorted(starts, np.array(found, np.int64), side="right") - 1] = True
-    return marked
+    return words
 
 
 def _measure(part: TextSlice) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -102,7 +108,8 @@ def _measure(part: TextSlice) -> tuple[dict[str, np.ndarray], np.ndarray]:
     failed |= (line_words < SHORT_LINE_WORDS) & ~SENTENCE_END[last_byte]
     failed |= (line_separators >= 2) & (line_separators >= SEPARATORS_PER_WORD * line_words)
     if len(line_starts):
-        failed |= _boilerplate_lines(part, line_starts)
+        boilerplate = _boilerplate_words(part, line_starts, line_ends)
+        failed |= (boilerplate > 0) & (boilerplate >= BOILERPLATE_SHARE * line_words)
     counts["n_failed_lines"] = np.bincount(line_rows[failed], minlength=rows)
 
     # A failing line goes together with the line feed after it.

@@ -71,6 +71,13 @@ def test_cleaning_drops_lines_and_keeps_columns(documents):
     assert kept[0].length == "x"
 
 
+def test_prose_that_mentions_boilerplate_stays(documents):
+    prose_lines = prose(4, 90).replace("\n", " ") + " a design in oak, and a privacy policy to discuss"
+    texts = [prose_lines, f"{prose_lines}\nAll rights reserved.\na sign in the window\nClick here now!"]
+    kept = {r.doc_id: r.text for r in quality.clean_documents(documents(texts)).collect()}
+    assert kept == {0: prose_lines, 1: f"{prose_lines}\na sign in the window\n"}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>" + "é" * 700
     pages = {1: ("http://a.example/x y", long), 2: (None, long), 3: ("http://b.example", "short"),
