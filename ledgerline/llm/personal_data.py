@@ -204,7 +204,8 @@ def fit_candidates(found: DataFrame) -> tuple[BoostedTrees, float]:
     examples = others.union(positive).select(
         "candidate.*", "label",
         (F.pmod("key", F.lit(1 << 20)) >= share * (1 << 20)).alias("calibrates"))
-    training = examples.filter("not calibrates").coalesce(1).persist()
+    # A shuffle, so that parallel tasks pick the sample and one task reads only that.
+    training = examples.filter("not calibrates").repartition(1).persist()
     model = fit_trees(training, FEATURES)
     training.unpersist()
     scores = (examples.filter("calibrates")

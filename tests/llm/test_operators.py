@@ -256,6 +256,14 @@ def test_unmarked_addresses_and_numbers_are_added(documents):
     assert rows[402] == []
 
 
+def test_examples_are_picked_by_parallel_tasks(documents, monkeypatch):
+    plans, fit = [], personal_data.fit_trees
+    monkeypatch.setattr(personal_data, "fit_trees", lambda rows, features: plans.append(
+        rows._jdf.queryExecution().toString()) or fit(rows, features))
+    personal_data.personal_spans(documents(["call +1 (212) 555-0100 or 10 20 30"]))
+    assert plans and "Coalesce" not in plans[0]
+
+
 def test_toxicity_on_held_out_texts(spark, documents):
     texts = [None, ""] + [prose(i, 60) + (" you grumblefish, blatherskite " * 2 if i % 3 == 0 else "")
                           for i in range(2, 300)]
