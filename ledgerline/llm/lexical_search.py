@@ -29,7 +29,7 @@ TOP = 10
 #: Items are searched in blocks that hold about so many words.
 WORDS_AT_ONCE = 1 << 18
 #: A task closes its strata when their documents hold about so many different words each.
-POSTINGS_AT_ONCE = 1 << 20
+POSTINGS_AT_ONCE = 1 << 18
 #: Strata visited at first; each further visit takes twice as many.
 FIRST_VISIT = 8
 #: A normaliser is 10 for an endless text of no words, and 100 at average length.
