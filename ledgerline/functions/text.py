@@ -6,9 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Follows a text while it is checked; any string that JSON texts don't hold will do.
-END_OF_TEXT = "~end of text~"
-
 
 def as_text(col: Column, data_type: T.DataType) -> Column:
     """A value as the CRM stores it: integers as decimal digits, booleans as
@@ -24,16 +21,6 @@ def differs_as_text(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit("")) != F.coalesce(right, F.lit(""))
 
 
-def strict_json(text: Column) -> Column:
-    """The one JSON value that a text holds, as VARIANT; NULL for any other text.
-
-    The parser alone stops after the first value and ignores what follows, so the
-    text is read as the first of two array elements."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]')))
-    alone = F.try_variant_get(parsed, "$[1]", "string") == END_OF_TEXT
-    return F.when(alone, F.variant_get(parsed, "$[0]", "variant"))
-
-
 def digits_only(col: Column) -> Column:
     """Keep ASCII digits 0-9 only; NULL when none remain."""
     return F.nullif(F.regexp_replace(col, r"[^0-9]", ""), F.lit(""))

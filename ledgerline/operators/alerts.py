@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,29 @@ def provider_metrics(txns: DataFrame) -> DataFrame:
         "settled_amount", "last_report_month")
 
 
+def merchant_evidence(txns: DataFrame, rule_id: str) -> DataFrame:
+    """Which merchants stand behind each provider's alert, in total and in the latest
+    report month.  Activity is added up per month first, so a provider with very many
+    rows meets its latest month as a few."""
+    declined = (F.col("authstatus") == "Declined") & F.col("txnid").isNotNull()
+    settled = F.when(F.col("authstatus") == "Settled", F.col("pymtamt"))
+    months = txns.groupBy("providerid", _acceptor().alias("merchant"), "yearmonth").agg(
+        F.count(F.lit(1)).alias("txns"), F.count(F.when(declined, True)).alias("declines"),
+        F.sum(settled).cast("decimal(38,2)").alias("settled"))
+    group = provider_group_ids(txns).where(F.col("group_id").isNotNull())
+    last = F.concat(F.col("providerid").cast("string"), F.lit("_"), F.col("yearmonth"))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")
+
+    return (months.join(group, "providerid").groupBy("group_id", "providerid", "merchant").agg(
+        F.sum("txns").alias("txns"), F.sum("declines").alias("declines"),
+        total(F.col("settled")).alias("settled_amount"),
+        total(F.when(last == F.col("group_id"), F.col("settled"))).alias("last_month_amount"))
+        .select(F.concat(F.lit(rule_id + "_"), F.col("group_id")).alias("id"), "providerid",
+                "merchant", "txns", "declines", "settled_amount", "last_month_amount"))
+
+
 def provider_group_ids(txns: DataFrame) -> DataFrame:
     """``<provider id>_<latest month>``; NULL when every month is NULL."""
     return txns.groupBy("providerid").agg(F.max("yearmonth").alias("m")).select(

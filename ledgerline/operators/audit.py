@@ -7,13 +7,15 @@ page, '', a value with text after it) counts as plain text.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.literals import ts_literal
-from ledgerline.functions.text import strict_json
+from ledgerline.functions.json_text import (array_items, is_json, is_string, members,
+                                           success_member, tagged, value_text)
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("update_id", T.LongType()),
@@ -32,18 +34,15 @@ def is_json_object_text(text: Column) -> Column:
 def call_failed(status: Column, response: Column) -> Column:
     """A call fails unless its status is 200 and, when the body is a JSON
     object, its member ``success`` is the JSON value true."""
-    parsed = strict_json(response)
-    success = F.to_json(F.variant_get(parsed, "$.success", "variant"))
-    object_not_ok = (parsed.isNotNull() & is_json_object_text(response)
-                     & F.coalesce(success != "true", F.lit(True)))
-    return F.coalesce(status != 200, F.lit(True)) | object_not_ok
+    object_not_ok = is_json_object_text(response) & is_json(response) & ~success_member(response)
+    return F.coalesce(status != 200, F.lit(True)) | F.coalesce(object_not_ok, F.lit(False))
 
 
 def normalize_body(response: Column) -> Column:
     """Valid JSON unchanged; other text wrapped as ``{"raw": text}``; NULL stays NULL."""
     wrapped = F.to_json(F.struct(response.alias("raw")))
     return (F.when(response.isNull(), F.lit(None).cast("string"))
-            .when(strict_json(response).isNotNull(), response)
+            .when(is_json(response), response)
             .otherwise(wrapped))
 
 
@@ -94,6 +93,40 @@ def delivery_status(outbox: DataFrame, audit: DataFrame) -> DataFrame:
                     F.col("last.failed").alias("last_failed")))
 
 
+def _string_members(objects: Column, names: Sequence[str]) -> Column:
+    """Distinct string values of the named members of tagged objects."""
+    found = F.flatten(F.transform(objects, lambda one: F.filter(
+        F.array(*[members(one, names)[name] for name in names]), is_string)))
+    return F.array_distinct(F.transform(found, value_text))
+
+
+def error_digest(audit: DataFrame) -> DataFrame:
+    """Failed calls and contacts per response status and error code.
+
+    Codes are the members ``errorCode`` and ``statusCode`` of the objects in the response's
+    array, or in the array ``errors`` of a response object.  A call counts under each of
+    its codes, and under NULL if it has none.
+    """
+    failed = audit.where(call_failed(F.col("response_status"), F.col("response_json"))).select(
+        "response_status", "row_cre_dt", tagged(F.col("request_json")).alias("request"),
+        F.when(is_json(F.col("response_json")), tagged(F.col("response_json"))).alias("response"))
+    response, request = F.col("response"), F.col("request")
+    errors = F.coalesce(array_items(response), array_items(members(response, ["errors"])["errors"]))
+    codes = _string_members(errors, ("errorCode", "statusCode"))
+    records = F.coalesce(array_items(request), F.array(request))
+    calls = failed.select(
+        "response_status", "row_cre_dt", _string_members(records, ("CONTACTID",)).alias("contacts"),
+        F.explode(F.when(F.size(codes) > 0, codes).otherwise(F.array(F.lit(None).cast("string"))))
+        .alias("error_code"))
+    # A call is counted at its first contact; one without contacts has a single row.
+    return (calls.select("response_status", "error_code", "row_cre_dt",
+                         F.posexplode_outer("contacts").alias("at", "contact"))
+            .groupBy("response_status", "error_code").agg(
+                F.count(F.when(F.coalesce("at", F.lit(0)) == 0, True)).alias("calls"),
+                F.count_distinct("contact").alias("contacts"),
+                F.min("row_cre_dt").alias("first_call"), F.max("row_cre_dt").alias("last_call")))
+
+
 def audit_rows(results: DataFrame, user: str, now: dt.datetime | str) -> DataFrame:
     """Delivery results as audit log rows."""
     return results.select(

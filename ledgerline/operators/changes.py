@@ -174,17 +174,19 @@ def attribute_drift(joined: DataFrame, pairs: Sequence[FieldPair],
 # -- contacts -----------------------------------------------------------------
 
 def contact_join(contacts: DataFrame, companies: DataFrame, replica: DataFrame,
-                 flags: Sequence[str] = ("1", "0"), pairs: Sequence[FieldPair] = CONTACT_FIELDS,
-                 keep_flag: bool = False) -> DataFrame:
-    """Contacts of accounts whose flag is one of ``flags``, matched to their replica row.
+                 flags: Sequence[str] | None = ("1", "0"),
+                 pairs: Sequence[FieldPair] = CONTACT_FIELDS, keep_flag: bool = False) -> DataFrame:
+    """Contacts of accounts whose flag is one of ``flags`` (None: of all accounts), matched
+    to their replica row.
 
     The company side only filters (and optionally carries the flag), so it is a
     semi join unless the flag is needed.  Contacts and replica meet on the
     contact id, which spreads evenly; the skewed account key only meets the
     (much smaller) company table, where adaptive execution broadcasts or splits it.
     """
-    flagged = (companies.where(F.col("mkt_relevant").isin(*flags))
-               .select(F.col("company_id"), F.col("mkt_relevant").alias("account_flag")))
+    if flags is not None:
+        companies = companies.where(F.col("mkt_relevant").isin(*flags))
+    flagged = companies.select("company_id", F.col("mkt_relevant").alias("account_flag"))
     desired_cols = ["sf_contactid", "sf_contact_account_id", "sf_contact_create_date"] + [
         p.desired for p in pairs]
     base = contacts.select(*desired_cols)
@@ -205,9 +207,10 @@ def contact_records(joined: DataFrame, pairs: Sequence[FieldPair] = CONTACT_FIEL
 
 
 def contact_changes(contacts: DataFrame, companies: DataFrame, replica: DataFrame,
-                    flags: Sequence[str] = ("1", "0"),
+                    flags: Sequence[str] | None = ("1", "0"),
                     compare: Sequence[FieldPair] = CONTACT_FIELDS) -> DataFrame:
-    """Contacts of flagged accounts whose compared attributes differ from the replica.
+    """Contacts of flagged accounts (``flags`` None: of all accounts) whose compared
+    attributes differ from the replica.
 
     ``compare`` picks the fields diffed (all seventeen, or e.g. email only);
     the output always carries all seventeen.  Exact repeats collapse to one row.
@@ -271,3 +274,30 @@ def warehouse_contact_records(contacts: DataFrame) -> DataFrame:
     return contacts.select(F.col("sf_contact_account_id").alias("salesforceaccountid"),
                            F.col("sf_contactid").alias("contactid"),
                            *output_fields(contacts, CONTACT_FIELDS))
+
+
+# -- coverage -----------------------------------------------------------------
+
+def contact_coverage(contacts: DataFrame, companies: DataFrame, replica: DataFrame) -> DataFrame:
+    """Every contact of the warehouse or the CRM with the first outcome that applies.
+
+    A contact with several warehouse rows counts as matched or flagged if any row is.
+    Warehouse rows are reduced to one per contact before they meet the CRM's.
+    """
+    accounts = companies.select("company_id", F.col("mkt_relevant").isin("1", "0").alias("flagged"))
+    known = (contacts.select("sf_contactid", "sf_contact_account_id")
+             .join(accounts, F.col("sf_contact_account_id") == F.col("company_id"), "left")
+             .groupBy(F.col("sf_contactid").alias("contactid"))
+             .agg(F.bool_or(F.col("company_id").isNotNull()).alias("matched"),
+                  F.coalesce(F.bool_or("flagged"), F.lit(False)).alias("flagged")))
+    changed = (contact_changes(contacts, companies, replica).select("contactid").distinct()
+               .withColumn("changed", F.lit(True)))
+    crm = replica.select(F.col("id").alias("contactid"), F.col("isdeleted").alias("crm_deleted"),
+                         F.lit(True).alias("in_crm"))
+    outcome = (F.when(F.col("matched").isNull(), "crm_only")
+               .when(F.col("in_crm").isNull(), "not_in_crm")
+               .when(~F.col("matched"), "no_account")
+               .when(~F.col("flagged"), "other_flag")
+               .when(F.col("changed"), "changed").otherwise("in_sync"))
+    return (known.join(crm, "contactid", "full").join(changed, "contactid", "left")
+            .select("contactid", outcome.alias("outcome"), "crm_deleted"))

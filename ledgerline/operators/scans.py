@@ -2,10 +2,10 @@
 
 Each raw row holds one document.  The document is parsed once with
 ``from_json`` into its feed arrays *as element texts* (so every element keeps
-its original member order), ``posexplode`` gives one row per element, and the
-promoted keys come from one more ``from_json`` of the element.  Everything is
-narrow: no shuffle, so a large document costs one task and many documents
-spread over many tasks.
+its original member order, and numbers their spelling), ``posexplode`` gives one
+row per element, and the promoted keys come from one more ``from_json`` of the
+element.  Everything is narrow: no shuffle, so a large document costs one task and
+many documents spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.text import base_name, strict_json
+from ledgerline.functions.json_text import (OPTIONS, is_json, is_number, is_string, json_text,
+                                           members, tagged, value_text)
+from ledgerline.functions.text import base_name
 
 
 @dataclass(frozen=True)
@@ -71,10 +73,6 @@ def _array_schema(paths) -> T.StructType:
     return T.StructType([T.StructField(p, T.ArrayType(T.StringType())) for p in paths])
 
 
-def _text_schema(names) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
-
-
 def _by_entity(entity: Column, feeds, value_of) -> Column:
     expr = None
     for feed in feeds:
@@ -88,30 +86,39 @@ def _by_entity(entity: Column, feeds, value_of) -> Column:
 
 def elements(raw: DataFrame, feeds=FEEDS) -> DataFrame:
     """One row per array element of each routed document: entity, lineage,
-    position and element text.  Missing, null or empty arrays give no rows;
-    files matching no feed give none either."""
+    position, element text and its tagged form.  Missing, null or empty arrays give
+    no rows; files matching no feed give none either."""
     paths = _unique(f.path for f in feeds)
     routed = raw.select("file_name", "load_timestamp", route(F.col("file_name"), feeds)
                         .alias("entity"), "payload").where(F.col("entity").isNotNull())
     parsed = routed.select("file_name", "load_timestamp", "entity",
-                           F.from_json("payload", _array_schema(paths)).alias("doc"))
+                           F.from_json(tagged(F.col("payload")), _array_schema(paths), OPTIONS)
+                           .alias("doc"))
     array = _by_entity(F.col("entity"), feeds, lambda f: F.col("doc")[f.path])
-    return parsed.select("entity", "file_name", "load_timestamp",
-                         F.posexplode(array).alias("pos", "element"))
+    return (parsed.select("entity", "file_name", "load_timestamp",
+                          F.posexplode(array).alias("pos", "tagged"))
+            .withColumn("element", json_text(F.col("tagged"))))
 
 
 def malformed_exports(raw: DataFrame, feeds=FEEDS) -> DataFrame:
     """Documents of known feeds that are not one JSON value, such as cut-off files;
     ``elements`` gives no rows for them."""
     return raw.where(route(F.col("file_name"), feeds).isNotNull()
-                     & strict_json(F.col("payload")).isNull())
+                     & ~is_json(F.col("payload")))
+
+
+def _with_members(rows: DataFrame, names) -> DataFrame:
+    """Add ``_k``, a struct of the named members as text."""
+    found = rows.withColumn("_m", members(F.col("tagged"), names))
+    return found.withColumn("_k", F.struct(*[value_text(F.col("_m")[n]).alias(n) for n in names])
+                            ).drop("_m", "tagged")
 
 
 def with_keys(rows: DataFrame, feeds=FEEDS) -> DataFrame:
     """Add every promoted key as text (numbers as JSON text, NULL when missing
     or JSON null) plus ``key_a``/``key_b``, the feed's two primary keys."""
     names = _unique(k for f in feeds for k in f.keys)
-    keyed = rows.withColumn("_k", F.from_json("element", _text_schema(names)))
+    keyed = _with_members(rows, names)
     key_a = _by_entity(F.col("entity"), feeds, lambda f: F.col("_k")[f.keys[0]])
     key_b = _by_entity(F.col("entity"), feeds,
                        lambda f: F.col("_k")[f.keys[1]] if len(f.keys) > 1 else None)
@@ -124,17 +131,11 @@ def landed_rows(raw: DataFrame, feeds=FEEDS) -> DataFrame:
     return with_keys(elements(raw, feeds), feeds)
 
 
-def entity_table(landed: DataFrame, feed: Feed) -> DataFrame:
-    """One entity table: lineage, its promoted keys and the element."""
-    return landed.where(F.col("entity") == feed.entity).select(
-        "file_name", "load_timestamp", "pos", *feed.keys, "element")
-
-
 def flatten_feed(raw: DataFrame, feed: Feed, extra_members=()) -> DataFrame:
     """The generic flattening step for one feed, with extra members as text."""
     rows = elements(raw, (feed,))
     names = _unique(list(feed.keys) + list(extra_members))
-    keyed = rows.withColumn("_k", F.from_json("element", _text_schema(names)))
+    keyed = _with_members(rows, names)
     return keyed.select("file_name", "load_timestamp", "pos",
                         *[F.col("_k")[n].alias(n) for n in names], "element")
 
@@ -204,7 +205,16 @@ ASSET_WIDE = (
     ("asset_info", "json"),
 )
 
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+def _typed(value: Column, kind: str) -> Column:
+    """A tagged member as a column of the wide asset table."""
+    if kind == "text":
+        return value_text(value)
+    if kind == "json":
+        return json_text(value)
+    if kind == "number":
+        return F.when(is_number(value), value_text(value).try_cast("decimal(38,0)"))
+    # Only the JSON values true and false have no tag and these texts.
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def widen_assets(raw: DataFrame, feed: Feed = FEEDS[0], spec=ASSET_WIDE) -> DataFrame:
@@ -212,26 +222,74 @@ def widen_assets(raw: DataFrame, feed: Feed = FEEDS[0], spec=ASSET_WIDE) -> Data
     half away from zero to decimal(38,0), JSON booleans, nested parts as
     compact JSON (original member order), and the full element."""
     rows = elements(raw, (feed,))
-    names = [n for n, _ in spec]
-    staged = rows.select("file_name", "load_timestamp", "element",
-                         F.from_json("element", _text_schema(names)).alias("_t"),
-                         F.parse_json("element").alias("_v"))
-    cols = []
-    for name, kind in spec:
-        text = F.col("_t")[name]
-        member = F.variant_get(F.col("_v"), '$["' + name + '"]', "variant")
-        vtype = F.schema_of_variant(member)
-        if kind == "text":
-            col = text
-        elif kind == "json":
-            col = F.when(F.is_variant_null(member), F.lit(None)).when(
-                vtype == "STRING", F.to_json(member)).otherwise(text)
-        elif kind == "number":
-            numeric = vtype.isin(*_NUMBER_TYPES) | vtype.startswith("DECIMAL")
-            col = F.when(numeric, F.try_variant_get(member, "$", "decimal(38,0)"))
-            col = col.cast("decimal(38,0)")
-        else:
-            col = F.when(vtype == "BOOLEAN", F.variant_get(member, "$", "boolean"))
-        cols.append(col.alias(name))
-    return staged.select("file_name", "load_timestamp", *cols,
+    staged = rows.withColumn("_m", members(F.col("tagged"), [name for name, _ in spec]))
+    return staged.select("file_name", "load_timestamp",
+                         *[_typed(F.col("_m")[name], kind).alias(name) for name, kind in spec],
                          F.col("element").alias("full_payload"))
+
+
+# -- remediation reports ------------------------------------------------------
+
+#: From the most severe on.
+SEVERITIES = ("critical", "high", "medium", "low", "informational")
+
+#: Feeds that speak about findings, and the key that tells their elements apart.
+FINDING_FEEDS = {"raw_finding": None, "raw_finding_instance": "instance_key",
+                 "raw_external_issue": "issue_key",
+                 "raw_justification": "finding_justification_key"}
+
+
+def _current(raw: DataFrame) -> DataFrame:
+    return latest_loads(raw).select("file_name", "load_timestamp", "payload")
+
+
+def finding_summary(raw: DataFrame) -> DataFrame:
+    """One row per finding of any feed: whether it is reported, its worst severity, and how
+    many different resolved instances, issues and justifications name it.
+
+    Equal elements are reduced to one before a finding's are counted, so a finding with a
+    large share of them is spread over many tasks.
+    """
+    feeds = tuple(f for f in FEEDS if f.entity in FINDING_FEEDS)
+    names = ["finding_key", "severity", *filter(None, FINDING_FEEDS.values())]
+    rows = elements(_current(raw), feeds).withColumn("_m", members(F.col("tagged"), names))
+    rank = F.array_position(F.lit(list(SEVERITIES)), F.lower(value_text(F.col("_m")["severity"])))
+    item = _by_entity(F.col("entity"), feeds, lambda f: FINDING_FEEDS[f.entity] and value_text(
+        F.col("_m")[FINDING_FEEDS[f.entity]]))
+    items = (rows.select("entity", value_text(F.col("_m")["finding_key"]).alias("finding_key"),
+                         item.alias("item"),
+                         F.when((F.col("entity") == "raw_finding") & (rank > 0), rank).alias("rank"))
+             .where(F.col("finding_key").isNotNull())
+             .groupBy("finding_key", "entity", "item").agg(F.min("rank").alias("rank")))
+
+    def different(entity: str) -> Column:
+        return F.count(F.when(F.col("entity") == entity, F.col("item")))
+
+    return items.groupBy("finding_key").agg(
+        F.bool_or(F.col("entity") == "raw_finding").alias("reported"),
+        F.try_element_at(F.lit(list(SEVERITIES)), F.min("rank").cast("int")).alias("severity"),
+        different("raw_finding_instance").alias("resolved_instances"),
+        different("raw_external_issue").alias("issues"),
+        different("raw_justification").alias("justifications"))
+
+
+def exposure_by_team(raw: DataFrame, feed: Feed = FEEDS[0]) -> DataFrame:
+    """Assets and findings per owner team, from each asset's latest state."""
+    kinds = dict(ASSET_WIDE)
+    counts = [f"finding_count_{severity}" for severity in SEVERITIES]
+    names = ["asset_id", "owner_team", "asset_public", *counts]
+    rows = elements(_current(raw), (feed,)).withColumn("_m", members(F.col("tagged"), names))
+    team = members(F.col("_m")["owner_team"], ["name"])["name"]
+    states = rows.select(
+        value_text(F.col("_m")["asset_id"]).alias("asset_id"),
+        F.struct("load_timestamp", "file_name", "pos", F.struct(
+            F.when(is_string(team), value_text(team)).alias("team"),
+            *[_typed(F.col("_m")[name], kinds[name]).alias(name) for name in names[2:]])
+            .alias("asset")).alias("state"))
+    latest = (states.where(F.col("asset_id").isNotNull()).groupBy("asset_id")
+              .agg(F.max("state").alias("state")).select("state.asset.*"))
+    return latest.groupBy("team").agg(
+        F.count(F.lit(1)).alias("assets"),
+        F.count(F.when(F.col("asset_public"), True)).alias("public_assets"),
+        *[F.coalesce(F.sum(count), F.lit(0)).cast("decimal(38,0)").alias(severity)
+          for count, severity in zip(counts, SEVERITIES, strict=True)])

@@ -40,6 +40,11 @@ def provider_group_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.provider_group_ids(_txns(spark, tables_dir))
 
 
+def alert_merchant_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants behind each card-activity alert."""
+    return ops.merchant_evidence(_txns(spark, tables_dir), ops.VCC_REVIEW_RULE.rule_id)
+
+
 def provider_banks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bank accounts of each reviewed provider, keeping providers without one."""
     txns = _txns(spark, tables_dir)
@@ -95,12 +100,14 @@ def snapshot_job(store: TableStore, source: str, history: str, as_of: dt.date |
                  days: int = SNAPSHOT_DAYS) -> DataFrame:
     """Copy the whole source table into the history as day ``as_of``.
 
-    The history is partitioned by ``snap_cre_dt``: a second snapshot on one day
-    replaces that day only, and days before ``as_of - days`` leave the table.
+    The history is created when missing, with the source's columns and ``snap_cre_dt``, and
+    partitioned by that day: a second snapshot on one day replaces that day only, and days
+    before ``as_of - days`` leave the table.
     """
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     oldest = (as_of - dt.timedelta(days=days)).isoformat()
     day = ops.with_snapshot_date(store.read(source), as_of)
+    store.create_like(history, day.schema, ["snap_cre_dt"])
     store.write_partition(history, day, "snap_cre_dt", as_of.isoformat(),
                           keep=lambda value: value >= oldest)
     return store.read(history)

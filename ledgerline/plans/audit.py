@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import audit as ops
+from ledgerline.operators import verification
 from ledgerline.sources.tables import read_table
 
 
@@ -36,3 +37,22 @@ def delivery_status_per_record(spark: SparkSession, tables_dir: str) -> DataFram
     """How often each queued record was sent and how its latest call ended."""
     return ops.delivery_status(read_table(spark, tables_dir, "contact_outbox"),
                                _audit(spark, tables_dir))
+
+
+def delivery_error_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CRM's error codes behind failed calls, with calls and contacts affected."""
+    return ops.error_digest(_audit(spark, tables_dir))
+
+
+def contact_delivery_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered contact updates that the CRM doesn't hold as sent."""
+    return verification.delivery_verification(
+        read_table(spark, tables_dir, "contact_outbox"), _audit(spark, tables_dir),
+        read_table(spark, tables_dir, "crm_contact"))
+
+
+def contact_overwrite_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting contact updates that would overwrite a newer change of the CRM."""
+    return verification.overwrite_conflicts(
+        read_table(spark, tables_dir, "contact_outbox"), _audit(spark, tables_dir),
+        read_table(spark, tables_dir, "crm_contact"))

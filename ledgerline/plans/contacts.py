@@ -35,6 +35,11 @@ def contact_drift_by_attribute(spark: SparkSession, tables_dir: str) -> DataFram
     return changes.contact_drift(*contact_inputs(spark, tables_dir))
 
 
+def contact_sync_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known contact and why it is or isn't due for sync."""
+    return changes.contact_coverage(*contact_inputs(spark, tables_dir))
+
+
 def contact_sync_enqueue_job(store: TableStore, contacts: DataFrame, companies: DataFrame,
                              replica: DataFrame, now: dt.datetime | str,
                              user: str = DEFAULT_USER, outbox: str = CONTACT_OUTBOX) -> DataFrame:

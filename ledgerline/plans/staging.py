@@ -16,13 +16,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.functions.numbering import with_row_number
+from ledgerline.functions.numbering import fixed_size_batches, with_row_number
 from ledgerline.operators import changes
 from ledgerline.operators.outbox import DEFAULT_USER, enqueue
+from ledgerline.sources.defaults import fill_defaults, with_defaults
 from ledgerline.sources.store import TableStore
 
 STAGING = "contact_staging"
+CHANGED_CONTACTS = "changed_contacts"
+#: Filled by the table of changed contacts when a load omits them.
+CHANGED_CONTACT_DEFAULTS = {"process_flag": "'N'", "created_ts": "run_time"}
 log = logging.getLogger(__name__)
 
 
@@ -82,3 +87,29 @@ def release_job(store: TableStore, outbox: str, now: dt.datetime | str,
             break
         _mark(store, staging, batch, "C")
     return staged_rows(store, staging)
+
+
+def changed_contact_schema() -> T.StructType:
+    """Staged contacts: position, batch, state and stamp, then the outbox attributes."""
+    schema = (T.StructType().add("stg_id", "long").add("batch_id", "long")
+              .add("process_flag", "string").add("created_ts", "timestamp_ntz"))
+    for name in changes.CONTACT_OUTPUT:
+        schema.add(name, "string")
+    return with_defaults(schema, CHANGED_CONTACT_DEFAULTS)
+
+
+def load_changed_contacts(store: TableStore, contacts: DataFrame, companies: DataFrame,
+                          replica: DataFrame, now: dt.datetime | str, size: int = 5000,
+                          table: str = CHANGED_CONTACTS) -> DataFrame:
+    """Replace the staging table by every changed contact, whatever its account's flag.
+
+    The table is created when missing.  State and stamp aren't part of the load; the
+    table's defaults fill them.
+    """
+    store.create_like(table, changed_contact_schema())
+    records = changes.contact_changes(contacts, companies, replica, flags=None)
+    order = [F.col(c).asc_nulls_last() for c in
+             ["contactid"] + [c for c in changes.CONTACT_OUTPUT if c != "contactid"]]
+    numbered = fixed_size_batches(records, order, size, "batch_id", row_col="stg_id")
+    store.replace(table, fill_defaults(numbered, store.schema(table), now))
+    return store.read(table)

@@ -107,10 +107,11 @@ class TableStore:
         return self.read(name).schema
 
     # -- writing ----------------------------------------------------------
-    def attach(self, name: str, path: str) -> int:
-        """Make an existing Parquet dataset the next version of ``name``."""
-        schema = self.spark.read.parquet(path).schema
-        return self._commit(name, [path], schema)
+    def attach(self, name: str, path: str | list[str], schema: T.StructType | None = None) -> int:
+        """Make an existing Parquet dataset the next version of ``name``; ``schema`` may
+        leave columns out, and is needed where there are no folders."""
+        paths = [path] if isinstance(path, str) else path
+        return self._commit(name, paths, schema or self.spark.read.parquet(*paths).schema)
 
     def append(self, name: str, df: DataFrame, key: str | None = None) -> str:
         """Append rows; returns the folder holding exactly the appended rows.

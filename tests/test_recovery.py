@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import strict_json
+from ledgerline.functions.json_text import is_json
 from ledgerline.operators import audit, catalog, reports
 from ledgerline.plans import scans
 from ledgerline.sources.store import TableStore
@@ -17,20 +17,24 @@ NOW = dt.datetime(2025, 1, 2)
 @pytest.mark.parametrize("text, valid", [
     ('{"success": true}', True), ("[]", True), ("null", True), (" 1 ", True),
     ("404 Not Found", False), ('{"a":1} x', False), ("1,2", False), ("", False),
-    ("<html>", False), (None, False)])
-def test_strict_json_takes_one_whole_value(spark, text, valid):
-    row = spark.createDataFrame([(text,)], "t string").select(
-        strict_json(F.col("t")).isNotNull().alias("valid")).first()
+    ("<html>", False), (None, False), ('{"a":1,"a":2}', True), ("{'a': 1}", False),
+    ('{"a": NaN}', False), ("01", False), ("1],[2", False), ("[1,]", False)])
+def test_json_is_one_whole_value(spark, text, valid):
+    row = spark.createDataFrame([(text,)], "t string").select(is_json(F.col("t")).alias("valid")
+                                                              ).first()
     assert row.valid is valid
 
 
 def test_text_after_a_json_object_does_not_fail_a_call(spark):
     rows = spark.createDataFrame(
         [(1, 200, '{"success": false}'), (2, 200, '{"success": false} trailing'),
-         (3, 500, "{}"), (4, 200, '{"success": true}')],
+         (3, 500, "{}"), (4, 200, '{"success": true}'), (5, 200, '{"success": "true"}'),
+         (6, 200, '{"success": false, "success": false}'), (7, 200, '{"a": 1, "a": 2}'),
+         (8, 200, '[{"success": false}]'), (9, None, None), (10, 200, None)],
         "update_id long, response_status int, response_json string")
     failed = {r.update_id: r.failed for r in audit.classify_outcomes(rows).collect()}
-    assert failed == {1: True, 2: False, 3: True, 4: False}
+    assert failed == {1: True, 2: False, 3: True, 4: False, 5: True, 6: True, 7: True, 8: False,
+                      9: True, 10: False}
 
 
 def test_replayed_file_batch_is_loaded_once(spark, tmp_path):
