@@ -1,9 +1,11 @@
 """Remove lines or paragraphs that occurred before, anywhere in the corpus.
 
-Units are normalised (white space between words and the case of ASCII letters don't
-count), their digests are grouped over all documents, and the earliest occurrence by
-document id and position stays.  Callers may spare units of few words, which can repeat
-by chance; a line in a script without spaces is one word, whatever its length.
+Units are normalised: white space between words and the case of ASCII letters don't
+count.  A short line repeats by chance all the time, so units are judged in runs: from
+each one on, the fewest whole units that hold enough words.  A long line is a run of its
+own, and short lines count together with their neighbours.  The runs' digests are grouped
+over all documents.  The earliest occurrence by document id and position stays, and every
+later one goes with all its units.
 """
 
 from __future__ import annotations
@@ -16,14 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.spans import replace_spans
-from ledgerline.llm.texts import BASE, INVERSE, WHITE_SPACE, TextSlice, combine, slices
+from ledgerline.llm.texts import BASE, INVERSE, WHITE_SPACE, TextSlice, combine, mix, slices
 from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import read_table
 
-#: Units with fewer words stay unless the caller asks for them.
-MIN_WORDS = 10
+#: Least words of a run that counts as repeated.
+MIN_WORDS = 15
+#: A word counts once more for each so many bytes, as some scripts have no spaces.
+WORD_BYTES = 16
 UPPER_CASE = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 
+RUNS = ("doc_id bigint, text_hash bigint, digest bigint, check bigint, starts array<bigint>, "
+        "ends array<bigint>")
+
 
 def _units(part: TextSlice, paragraphs: bool) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of lines, or of runs of lines without an empty one."""
@@ -37,66 +44,96 @@ def _units(part: TextSlice, paragraphs: bool) -> tuple[np.ndarray, np.ndarray]:
     return marked.runs(np.arange(256) == 1)
 
 
-def _digests(batches: Iterator[pa.RecordBatch], paragraphs: bool,
-             min_words: int) -> Iterator[pa.RecordBatch]:
+def _lists(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """A list of the values [first, last) for each pair."""
+    sizes = last - first
+    ends = np.cumsum(sizes)
+    return pa.ListArray.from_arrays(
+        pa.array(np.append(0, ends).astype(np.int32)),
+        pa.array(values[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())]))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], paragraphs: bool,
+          min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0)
-        for part in slices(batch.column(1)):
+        for part in slices(batch.column(2)):
             lowered = TextSlice(0, part.data + np.where(UPPER_CASE[part.data], 32, 0).astype(
                 np.uint8), part.offsets)
             word_starts, word_ends = part.runs(WHITE_SPACE)
             words = lowered.fingerprints(word_starts, word_ends)
             starts, ends = _units(part, paragraphs)
             first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
-            long = last - first >= min_words
-            starts, ends, first, last = starts[long], ends[long], first[long], last[long]
+            some = last > first
+            starts, ends, first, last = starts[some], ends[some], first[some], last[some]
+            # Runs are equal only if their words form the same units.
+            words[first] = mix(words[first] + np.uint64(1))
+            weight = np.append(0, np.cumsum(1 + (word_ends - word_starts) // WORD_BYTES))
             rows = part.row_of(starts)
+            unit = np.arange(len(starts))
+            end = 1 + np.searchsorted(weight[last], weight[first] + min_words)
+            whole = end <= np.searchsorted(rows, rows, side="right")
+            unit, end, rows = unit[whole], end[whole], rows[whole]
             chars = np.zeros(len(part.data) + 1, np.int64)
             np.cumsum((part.data & 0xC0) != 0x80, out=chars[1:])
-            origin = chars[part.offsets[rows]]
+            origin = np.repeat(chars[part.offsets[rows]], end - unit)
+            at, to = (_lists(chars[edge], unit, end) for edge in (starts, ends))
+            own = pa.array(rows + part.first)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": ids.take(pa.array(rows + part.first)),
-                "digest": combine(words, first, last, BASE).view(np.int64),
-                "check": combine(words, first, last, INVERSE).view(np.int64),
-                "start": chars[starts] - origin, "end": chars[ends] - origin})
+                "doc_id": batch.column(0).take(own), "text_hash": batch.column(1).take(own),
+                "digest": combine(words, first[unit], last[end - 1], BASE).view(np.int64),
+                "check": combine(words, first[unit], last[end - 1], INVERSE).view(np.int64),
+                "starts": pa.ListArray.from_arrays(at.offsets, pa.array(
+                    at.values.to_numpy() - origin)),
+                "ends": pa.ListArray.from_arrays(to.offsets, pa.array(
+                    to.values.to_numpy() - origin))})
 
 
 def repeated_units(documents: DataFrame, paragraphs: bool = False,
                    min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per unit to remove: ``doc_id``, ``start`` and ``end`` in code points of
-    the original text, and where the kept occurrence stands (``kept_doc_id``,
-    ``kept_start``).
-
-    A null or empty text has no units.  Rows without a document id rank before all
-    others; repeated rows repeat their units, and one of them stays.
+    """One row per unit of a repeated run: ``doc_id``, ``start`` and ``end`` in code points
+    of the original text, ``removed``, and where the unit stands in the run's earliest
+    occurrence (``kept_doc_id``, ``kept_start``).
+
+    ``removed`` is false for the units of earliest occurrences, which stay.  ``text_hash``
+    tells texts that share an id apart.  A null or empty text has no units, and a text of
+    fewer than ``min_words`` words no run.  Rows without a document id rank before all
+    others.  Rows that repeat as a whole rank alike, so all keep the same units.
     """
     spark = documents.sparkSession
-    folder, kept = scratch_folder(spark, "units"), scratch_folder(spark, "kept-units")
-    (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-     .mapInArrow(lambda it: _digests(it, paragraphs, min_words),
-                 "doc_id bigint, digest bigint, check bigint, start bigint, end bigint")
-     .write.parquet(folder))
-    units = spark.read.parquet(folder)
-    # A table of its own leaves the join free to split units with very many copies.
-    (units.groupBy("digest", "check")
-     .agg(F.min(F.struct("doc_id", "start")).alias("kept"), F.count("*").alias("n"))
+    folder, kept = scratch_folder(spark, "runs"), scratch_folder(spark, "kept-runs")
+    text = F.col("text").cast("string")
+    (documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text)
+     .mapInArrow(lambda it: _runs(it, paragraphs, min_words), RUNS).write.parquet(folder))
+    runs = spark.read.parquet(folder)
+    # A table of its own leaves the join free to split runs with very many copies.
+    (runs.groupBy("digest", "check")
+     .agg(F.min(F.struct("doc_id", "starts")).alias("kept"), F.count("*").alias("n"))
      .filter("n > 1").write.parquet(kept))
-    return (units.join(spark.read.parquet(kept), ["digest", "check"])
-            .filter(~F.struct("doc_id", "start").eqNullSafe(F.col("kept")))
-            .select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
-                    F.col("kept.start").alias("kept_start")))
+    copies = runs.join(spark.read.parquet(kept), ["digest", "check"])
+    first = F.struct("doc_id", "starts").eqNullSafe(F.col("kept"))
+    units = copies.select(
+        "doc_id", "text_hash", (~first).alias("removed"), F.col("kept.doc_id").alias("kept_doc_id"),
+        F.explode(F.arrays_zip("starts", "ends", F.col("kept.starts").alias("kept"))).alias("unit"))
+    return (units.groupBy("doc_id", "text_hash", F.col("unit.starts").alias("start"),
+                          F.col("unit.ends").alias("end"))
+            .agg(F.bool_or("removed").alias("removed"),
+                 F.min(F.struct("kept_doc_id", F.col("unit.kept").alias("kept_start"))).alias("kept"))
+            .select("doc_id", "start", "end", "removed", "kept.*", "text_hash"))
 
 
 def remove_units(documents: DataFrame, units: DataFrame) -> DataFrame:
-    """The documents without the given units; all columns stay."""
-    spans = units.groupBy("doc_id").agg(
+    """The documents without the units marked ``removed``; all columns stay."""
+    spans = units.filter("removed").groupBy(
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__units"))
-    return (documents.join(spans, "doc_id", "left")
+    same = (F.col("doc_id").cast("bigint").eqNullSafe(F.col("__id"))
+            & (F.xxhash64(F.col("text").cast("string")) == F.col("__hash")))
+    return (documents.join(spans, same, "left")
             .withColumn("text", replace_spans(F.col("text"), F.col("__units"),
                                               lambda _: F.lit("")))
             .select(documents.columns))
 
 
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line with a word that stands earlier in the corpus."""
-    return repeated_units(read_table(spark, tables_dir, "documents"), min_words=1)
+    """Every line of passages that occur more than once in the corpus."""
+    return repeated_units(read_table(spark, tables_dir, "documents"))

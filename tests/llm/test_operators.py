@@ -131,23 +131,52 @@ def test_passage_in_many_surroundings_is_dealt_by_window(documents):
                               if counts[own[at:at + 200]] > 1 for k in range(200)}
 
 
-def test_earliest_line_stays(documents):
-    line = "the same line of more than ten words stands here and there"
+def test_repeated_lines_go_where_they_occurred_before(spark, documents):
+    line = "the same line of more than fifteen words stands here and there and in one more place"
     texts = [None, f"short\n{line}", f"é\n  {line.upper()} \nshort", line]
     frame = documents(texts)
-    units = repeated_lines.repeated_units(frame)
+    units = repeated_lines.repeated_units(frame).drop("text_hash")
     assert sorted(map(tuple, units.collect())) == [
-        (2, 2, 2 + len(line) + 3, 1, 6), (3, 0, len(line), 1, 6)]
-    kept = {r.doc_id: r.text for r in repeated_lines.remove_units(frame, units).collect()}
-    assert kept == {0: None, 1: texts[1], 2: "é\n\nshort", 3: ""}
-
-
-def test_short_lines_and_lines_without_spaces_are_found(spark, documents, tmp_path):
-    line = "日本語の長い行には空白がありません"
-    documents([f"Read more\n{line}", f"\n \n{line}\nread  more"]).write.parquet(
-        f"{tmp_path}/documents.parquet")
-    found = repeated_lines.repeated_document_lines(spark, str(tmp_path)).collect()
-    assert sorted(map(tuple, found)) == [(1, 3, 20, 0, 10), (1, 21, 31, 0, 0)]
+        (1, 6, 6 + len(line), False, 1, 6), (2, 2, 2 + len(line) + 3, True, 1, 6),
+        (3, 0, len(line), True, 1, 6)]
+    # Another text under an id that loses a line, and one without an id, stay whole.
+    more = frame.union(spark.createDataFrame([(3, "x" * 90, "y"), (None, "x", "y")], frame.schema))
+    kept = repeated_lines.remove_units(more, repeated_lines.repeated_units(more)).collect()
+    assert sorted((r.doc_id or -1, r.text or "") for r in kept) == [
+        (-1, ""), (-1, "x"), (1, texts[1]), (2, "é\n\nshort"), (3, ""), (3, "x" * 90)]
+
+
+def plain_repeats(texts, least):
+    """Lines of runs that occur again, with whether an earlier copy exists."""
+    runs = {}
+    for i, text in enumerate(texts):
+        lines = [(m.start(), m.end(), tuple(words(m[0].lower())))
+                 for m in re.finditer(r"[^\n]+", text or "") if words(m[0])]
+        for j in range(len(lines)):
+            for k in range(j, len(lines)):
+                own = [word for line in lines[j:k + 1] for word in line[2]]
+                if sum(1 + len(word.encode()) // 16 for word in own) >= least:
+                    runs.setdefault(tuple(line[2] for line in lines[j:k + 1]), []).append(
+                        [(i, *line[:2]) for line in lines[j:k + 1]])
+                    break
+    found = {}
+    for copies in runs.values():
+        for place, run in enumerate(copies if len(copies) > 1 else []):
+            for line in run:
+                found[line] = found.get(line, False) or place > 0
+    return found
+
+
+def test_repeated_runs_match_brute_force(documents):
+    chosen = random.Random(8)
+    lines = ["of.", "Of", " the  end", "one two three four five six", "日本語の長い行には空白がありません" * 3,
+             "a b c d e f g h i j k l m n o p q"]
+    texts = [*ODD, *ODD] + ["\n".join(chosen.choices(lines, k=chosen.randint(1, 9)))
+                            for _ in range(30)]
+    for least in (4, 15):
+        rows = repeated_lines.repeated_units(documents(texts), min_words=least).collect()
+        assert {(r.doc_id, r.start, r.end): r.removed for r in rows} == plain_repeats(texts, least)
+        assert len(rows) == len({(r.doc_id, r.start) for r in rows})
 
 
 def test_links_match_all_pairs(documents):
