@@ -29,7 +29,7 @@ TOP = 10
 #: Items are searched in blocks that hold about so many words.
 WORDS_AT_ONCE = 1 << 18
 #: A task closes its strata when their documents hold about so many different words each.
-POSTINGS_AT_ONCE = 1 << 18
+POSTINGS_AT_ONCE = 1 << 19
 #: Strata visited at first; each further visit takes twice as many.
 FIRST_VISIT = 8
 #: A normaliser is 10 for an endless text of no words, and 100 at average length.
@@ -38,8 +38,9 @@ IMPACT = 1_000_000_000
 
 UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 
-STRATA = ("normaliser bigint, documents array<bigint>, words array<bigint>, "
-          "occurrences array<int>, sizes array<int>, members array<int>")
+#: Lists of numbers are stored as bytes: Spark only hands them on.
+STRATA = ("normaliser bigint, documents binary, words binary, occurrences binary, sizes binary, "
+          "members binary")
 
 
 def _terms(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -67,25 +68,38 @@ def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               "words": [int(words.sum())]})
 
 
-def _strata(postings: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The values as one byte string for each part that begins at ``starts``."""
+    edges = (np.append(starts, len(values)) * values.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [
+        None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+
+
+def _strata(postings: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """One row per stratum of the collected postings: normaliser, number of the document
     within the task, its id, word, and occurrences."""
     levels, numbers, ids, words, occurrences = (
         np.concatenate(column) for column in zip(*postings, strict=True))
-    order = np.lexsort((numbers, occurrences, words, levels))
-    levels, numbers, ids, words, occurrences = (
-        column[order] for column in (levels, numbers, ids, words, occurrences))
-    strata = np.append(_firsts(levels), len(levels))
+    _, one, document = np.unique(numbers, return_index=True, return_inverse=True)
+    order = np.argsort(levels[one], kind="stable")
+    place = np.empty(len(one), np.int64)
+    place[order] = np.arange(len(one))
+    one = one[order]
+    first_document = _firsts(levels[one])
+    normalisers = levels[one[first_document]]
+    members = place[document] - first_document[np.searchsorted(normalisers, levels)]
+    order = np.lexsort((members, occurrences, words, levels))
+    levels, words, occurrences, members = (
+        column[order] for column in (levels, words, occurrences, members))
     lists = _firsts(levels, words, occurrences)
-    sizes = np.diff(np.append(lists, len(levels))).astype(np.int32)
-    own = np.searchsorted(lists, strata)
-    for start, end, first, last in zip(strata, strata[1:], own, own[1:], strict=False):
-        _, one, members = np.unique(numbers[start:end], return_index=True, return_inverse=True)
-        yield pa.RecordBatch.from_pydict({
-            "normaliser": levels[start:start + 1], "documents": [ids[start:end][one]],
-            "words": [words[lists[first:last]]],
-            "occurrences": [occurrences[lists[first:last]].astype(np.int32)],
-            "sizes": [sizes[first:last]], "members": [members.astype(np.int32)]})
+    first_list = _firsts(levels[lists])
+    sizes = np.diff(np.append(lists, len(levels)))
+    return pa.RecordBatch.from_pydict({
+        "normaliser": normalisers, "documents": _packed(ids[one], first_document),
+        "words": _packed(words[lists], first_list),
+        "occurrences": _packed(occurrences[lists].astype(np.int32), first_list),
+        "sizes": _packed(sizes.astype(np.int32), first_list),
+        "members": _packed(members.astype(np.int32), lists[first_list])})
 
 
 def _index(batches: Iterator[pa.RecordBatch], documents: int, total: int,
@@ -105,10 +119,10 @@ def _index(batches: Iterator[pa.RecordBatch], documents: int, total: int,
             held.append((levels[rows], seen + rows, ids[rows + part.first], words[first], counts))
             n, seen = n + len(first), seen + part.rows
             if n >= at_once:
-                yield from _strata(held)
+                yield _strata(held)
                 held, n = [], 0
     if n:
-        yield from _strata(held)
+        yield _strata(held)
 
 
 class SearchIndex:
@@ -142,10 +156,13 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "item": batch.column(0).take(pa.array(rows + part.first)), "word": words})
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All entries of a list column, and where each row's begin and the last ones end."""
-    offsets = column.offsets.to_numpy()
-    return column.flatten().to_numpy(), offsets - offsets[0]
+def _flat(column: pa.Array, kind: type = np.int32) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of lists, and where each row's begin and the last ones end."""
+    column = column.cast(pa.large_binary())
+    _, edges, data = column.buffers()
+    edges = np.frombuffer(edges, np.int64)[column.offset:column.offset + len(column) + 1]
+    values = np.frombuffer(data, np.uint8)[edges[0]:edges[-1]].view(kind)
+    return values, (edges - edges[0]) // values.itemsize
 
 
 def _positions(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -159,7 +176,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch],
     """How many documents hold each of the sorted ``words``."""
     total = np.zeros(len(words) + 1)
     for batch in batches:
-        at = _positions(_flat(batch.column(0))[0], words)
+        at = _positions(_flat(batch.column(0), np.int64)[0], words)
         total += np.bincount(at + 1, _flat(batch.column(1))[0], len(total))
     yield pa.RecordBatch.from_pydict({"place": np.arange(len(words)),
                                       "documents": total[1:].astype(np.int64)})
@@ -172,8 +189,8 @@ class _Lists:
     def __init__(self, batch: pa.RecordBatch, words: np.ndarray, weights: np.ndarray) -> None:
         levels = batch.column(0).to_numpy()
         self.strata = len(levels)
-        self.ids, first_document = _flat(batch.column(1))
-        listed, first_list = _flat(batch.column(2))
+        self.ids, first_document = _flat(batch.column(1), np.int64)
+        listed, first_list = _flat(batch.column(2), np.int64)
         sizes = _flat(batch.column(4))[0].astype(np.int64)
         members, first_member = _flat(batch.column(5))
         self.members = members + np.repeat(first_document[:-1], np.diff(first_member))
