@@ -2,6 +2,7 @@
 made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -304,17 +305,36 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert sum(right) >= 95
 
 
-def test_lexicon_counts_all_labels(spark, documents, monkeypatch):
-    texts = [prose(i, 40) + (" snorkelwit" if i % 50 == 0 else "") for i in range(600)]
-    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(600)],
-                                   "doc_id long, toxic int")
-    learned, learn = [], toxicity.learn_lexicon
-    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 60)
-    monkeypatch.setattr(toxicity, "learn_lexicon",
-                        lambda training: learned.append(learn(training)) or learned[0])
-    toxicity.score_toxicity(documents(texts), labels)
-    word = next(slices(pa.array(["snorkelwit"])))
-    assert word.fingerprints(np.array([0]), np.array([10]))[0] in learned[0]
+def test_lexicon_matches_counts_of_every_term(spark, documents, tmp_path):
+    texts = [prose(i, 40) + (" snorkelwit" if i % 50 == 0 else "") + (" mild" if i % 7 == 0 else "")
+             for i in range(600)] + [None, ""]
+    toxic = {i: int(i % 10 == 0) for i in range(602) if i % 3}
+    labels = spark.createDataFrame([*toxic.items(), (9999, 1)], "doc_id long, label int")
+    frame = documents(texts)
+    training = frame.filter("doc_id < 100").withColumn("label", F.lit(0))
+    lexicon = toxicity.learn_lexicon(frame, labels, training, f"file://{tmp_path}").collect()
+
+    counts = {0: Counter(), 1: Counter()}
+    for i, label in toxic.items():
+        part = next(slices(pa.array([texts[i]])))
+        counts[label].update(toxicity._text_terms(part)[1].view(np.int64).tolist())
+    n_toxic, n_clean = sum(toxic.values()) + 1, len(toxic) - sum(toxic.values())
+
+    def odds(n, total):
+        return math.log((n + 0.5) / (total - n + 0.5))
+
+    wanted = {term for term, n in counts[1].items() if n >= toxicity.TERM_TEXTS and odds(
+        n, n_toxic) - odds(counts[0][term], n_clean) >= toxicity.TERM_LOG_ODDS}
+    assert wanted and {row.term for row in lexicon} == wanted
+
+
+def test_conflicting_labels_count_as_toxic(spark, documents):
+    texts = [prose(i, 40) + (" you grumblefish" if i % 2 else "") for i in range(200)]
+    rows = [(i, i % 2) for i in range(200)]
+    scores = [{r.doc_id: r.score for r in toxicity.score_toxicity(
+        documents(texts), spark.createDataFrame(own, "doc_id long, toxic int")).collect()}
+        for own in (rows, [*rows, *[(i, 0) for i in range(1, 200, 4)]])]
+    assert scores[0] == scores[1]
 
 
 @pytest.fixture(scope="module")
