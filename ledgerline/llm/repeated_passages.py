@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +75,17 @@ class SuffixLevels:
         return self.spark.read.parquet(path)
 
 
+def _pieces(part: TextSlice, min_bytes: int) -> Iterator[tuple[int, TextSlice]]:
+    """A long text in overlapping pieces that together hold every window once, with the
+    position where each begins; other slices whole."""
+    if part.rows > 1 or len(part.data) < 2 * SLICE_BYTES:
+        yield 0, part
+        return
+    for begin in range(0, len(part.data) - min_bytes + 1, SLICE_BYTES):
+        data = part.data[begin:begin + SLICE_BYTES + min_bytes - 1]
+        yield begin, TextSlice(part.first, data, np.array([0, len(data)]))
+
+
 def _anchors(part: TextSlice, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of all windows that stay inside a text, and their anchors."""
     data, reach = part.data, min_bytes - SUFFIX_BYTES + 1
@@ -98,7 +110,8 @@ def _anchors(part: TextSlice, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch.column(1), SLICE_BYTES):
+        for before, part in (piece for whole in slices(batch.column(1), SLICE_BYTES)
+                             for piece in _pieces(whole, min_bytes)):
             windows, anchors = _anchors(part, min_bytes)
             rows = part.row_of(windows)
             new = np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]))
@@ -108,38 +121,51 @@ def _stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa
             whole = part.fingerprints(begin, windows[last] + min_bytes)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0).take(pa.array(rows + part.first)),
-                "start": begin - part.offsets[rows],
+                "start": before + begin - part.offsets[rows],
                 "windows": (last - first + 1).astype(np.int32),
                 "suffix": part.fingerprints(at, at + SUFFIX_BYTES).view(np.int64),
                 "stretch": mix(whole + (at - begin).astype(np.uint64)).view(np.int64)})
 
 
+def _listed(batches: Iterator[pa.RecordBatch]
+            ) -> Iterator[tuple[pa.Scalar, bytes, dict[str, np.ndarray]]]:
+    """Id and text of each document with the columns of its listed stretches, a bounded
+    number of them at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            text, listed = batch.column(1)[i].as_py().encode(), batch.column(2)[i].values
+            for at in range(0, len(listed), ROWS_AT_ONCE):
+                own = listed.slice(at, ROWS_AT_ONCE)
+                yield batch.column(0)[i], text, {
+                    field.name: pc.struct_field(own, field.name).to_numpy(zero_copy_only=False)
+                    for field in own.type}
+
+
 def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the listed stretches of each document."""
-    for batch in batches:
-        for i, own in enumerate(batch.column(2).to_pylist()):
-            text = batch.column(1)[i].as_py().encode()
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array([batch.column(0)[i].as_py()] * len(own), pa.int64()),
-                "start": pa.array([s["start"] for s in own], pa.int64()),
-                "suffix": pa.array([s["suffix"] for s in own], pa.int64()),
-                "copied": pa.array([s["copied"] for s in own], pa.bool_()),
-                "bytes": pa.array([text[s["start"]:s["start"] + s["windows"] - 1 + min_bytes]
-                                   for s in own], pa.binary())})
+    for doc_id, text, own in _listed(batches):
+        ends = own["start"] + own["windows"] - 1 + min_bytes
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.repeat(doc_id, len(ends)), "start": own["start"],
+            "suffix": own["suffix"], "copied": own["copied"],
+            "bytes": pa.array([text[start:end] for start, end in zip(
+                own["start"].tolist(), ends.tolist(), strict=True)], pa.binary())})
 
 
 def _windows(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Every window of the listed stretches of each document, with its fingerprint."""
-    for batch in batches:
-        for i, own in enumerate(batch.column(2).to_pylist()):
-            data = np.frombuffer(batch.column(1)[i].as_py().encode(), np.uint8)
-            part = TextSlice(0, data, np.array([0, len(data)]))
-            counts = np.array([s["windows"] for s in own])
-            at = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in own])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(np.full(len(at), batch.column(0)[i].as_py(), np.int64)),
-                "start": at, "copied": np.repeat([s["copied"] for s in own], counts),
-                "window": part.fingerprints(at, at + min_bytes).view(np.int64)})
+    for doc_id, text, own in _listed(batches):
+        counts = own["windows"].astype(np.int64)
+        sizes = counts - 1 + min_bytes
+        data = np.frombuffer(b"".join(text[start:start + size] for start, size in zip(
+            own["start"].tolist(), sizes.tolist(), strict=True)), np.uint8)
+        part = TextSlice(0, data, np.append(0, np.cumsum(sizes)))
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.repeat(part.offsets[:-1], counts) + within
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": pa.repeat(doc_id, len(at)), "start": np.repeat(own["start"], counts) + within,
+            "copied": np.repeat(own["copied"], counts),
+            "window": part.fingerprints(at, at + min_bytes).view(np.int64)})
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

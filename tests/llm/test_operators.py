@@ -117,6 +117,19 @@ def test_repeated_bytes_match_brute_force(documents):
         assert row.n_spans == np.diff(np.append(0, gone).astype(int)).clip(0).sum()
 
 
+def test_long_texts_are_read_in_pieces(documents):
+    chosen = np.random.default_rng(4)
+    long = chosen.integers(97, 123, 3 * repeated_passages.SLICE_BYTES, np.uint8).tobytes().decode()
+    edge = repeated_passages.SLICE_BYTES
+    copies = [(100, 500), (edge - 150, edge + 150), (2 * edge - 199, 2 * edge + 1),
+              (2 * edge + 900, 2 * edge + 1099), (len(long) - 200, len(long))]
+    texts = [long, *["-".join(["", long[start:end], ""]) for start, end in copies]]
+    rows = {r.doc_id: (r.n_removed, r.n_spans)
+            for r in repeated_passages.remove_repeated(documents(texts)).collect()}
+    found = [end - start if end - start >= 200 else 0 for start, end in copies]
+    assert rows == {0: (sum(found), 4)} | {i: (n, int(n > 0)) for i, n in enumerate(found, 1)}
+
+
 def test_passage_in_many_surroundings_is_dealt_by_window(documents):
     passage = prose(6, 60)
     texts = [prose(100 + i, 40) + passage + prose(200 + i, 40) for i in range(30)]
