@@ -3,14 +3,15 @@
 Rolling fingerprints of five-word windows are the seeds that a document must share
 with an item.  Pairs with enough shared seeds are tiled: the longest common run of
 words not yet covered is marked again and again until none of five words is left, so
-passages count in any order.  An item is found when the tiles cover enough of it.
+passages count in any order.  An item is found when the tiles cover enough of it.  Items of
+fewer than five words have no seed and are found where all their words follow each other.
 
 Words are runs of letters and digits; upper and lower case are alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.filters import key_bits, may_hold
+from ledgerline.llm.filters import is_among, key_bits, may_hold
 from ledgerline.llm.texts import NOT_ALPHANUMERIC, TextSlice, in_row, shingles, slices
 from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import read_table
@@ -104,21 +105,57 @@ def _tile(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.Reco
              pa.array(covered, pa.int64())], ["doc_id", "item_id", "item_words", "covered_words"])
 
 
+def _short_texts(batches: Iterator[pa.RecordBatch], sizes: Iterable[int],
+                 bits: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Runs of so many words: those in the bit map, or without one whole texts only."""
+    for batch in batches:
+        for part in slices(pc.utf8_lower(batch.column(1))):
+            starts, ends = part.runs(NOT_ALPHANUMERIC)
+            words, rows = part.fingerprints(starts, ends), part.row_of(starts)
+            n_words = np.bincount(rows, minlength=part.rows)
+            for size in sizes:
+                runs, first = shingles(words, rows, size)
+                found = (n_words[rows[first]] == size if bits is None else may_hold(bits, runs))
+                runs, own = runs[found], rows[first[found]]
+                _, one = np.unique(in_row(runs, own), return_index=True)
+                yield pa.RecordBatch.from_pydict({
+                    "id": batch.column(0).take(pa.array(own[one] + part.first)),
+                    "size": np.full(len(one), size), "run": runs[one].view(np.int64)})
+
+
+def _short_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int) -> DataFrame | None:
+    """Documents with items of fewer than ``min_match`` words; None without such items."""
+    schema = "id bigint, size bigint, run bigint"
+    items = benchmark.mapInArrow(lambda it: _short_texts(it, range(1, min_match), None), schema)
+    sizes = [row.size for row in items.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    shared = documents.sparkSession.sparkContext.broadcast(key_bits(items.select("run")))
+    return (documents.mapInArrow(lambda it: _short_texts(it, sizes, shared.value), schema)
+            .withColumnRenamed("id", "doc_id")
+            .join(items.withColumnRenamed("id", "item_id"), ["size", "run"])
+            .select("doc_id", "item_id", F.col("size").alias("item_words"),
+                    F.col("size").alias("covered_words"), F.lit(1.0).alias("coverage")).distinct())
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH,
                min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """One row per document and benchmark item it holds: ``doc_id``, ``item_id``,
     ``item_words``, ``covered_words`` and ``coverage``.
 
-    Items with equal texts count once, under their smallest id.  Items shorter than
-    ``min_match`` words, null or empty texts, and documents without an id match nothing.
-    Repeated rows of a document count as one.
+    Items with equal texts count once, under their smallest id.  Null or empty texts match
+    nothing, and neither do documents or items without an id.  Repeated rows of a document
+    count as one.
     """
     spark = documents.sparkSession
     folder = scratch_folder(spark, "leaks")
     schema = "id bigint, words array<bigint>, seeds array<bigint>"
-    (benchmark.filter("text is not null")
-     .groupBy("text").agg(F.min("item_id").cast("bigint").alias("id")).select("id", "text")
-     .mapInArrow(lambda it: _matching_texts(it, min_match, None), schema)
+    wanted = (benchmark.filter("text is not null and item_id is not null")
+              .groupBy("text").agg(F.min("item_id").cast("bigint").alias("id"))
+              .select("id", "text"))
+    documents = documents.filter("doc_id is not null").select(
+        F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    (wanted.mapInArrow(lambda it: _matching_texts(it, min_match, None), schema)
      .write.parquet(f"{folder}/items"))
     items = spark.read.parquet(f"{folder}/items")
 
@@ -127,8 +164,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = MIN_
                   .groupBy("item_id", "item_words", "seed").agg(F.count("*").alias("places")))
     shared = spark.sparkContext.broadcast(key_bits(item_seeds.select("seed")))
 
-    (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-     .mapInArrow(lambda it: _matching_texts(it, min_match, shared.value), schema)
+    (documents.mapInArrow(lambda it: _matching_texts(it, min_match, shared.value), schema)
      .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
 
@@ -145,16 +181,28 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_match: int = MIN_
              .select("doc_id", "item_id", "item", "text")
              .mapInArrow(lambda it: _tile(it, min_match),
                          "doc_id bigint, item_id bigint, item_words bigint, covered_words bigint"))
-    return (tiled.groupBy("doc_id", "item_id", "item_words")
-            .agg(F.max("covered_words").alias("covered_words"))
-            .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
-            .filter(F.col("coverage") >= min_coverage))
+    found = (tiled.groupBy("doc_id", "item_id", "item_words")
+             .agg(F.max("covered_words").alias("covered_words"))
+             .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
+             .filter(F.col("coverage") >= min_coverage))
+    short = _short_leaks(documents, wanted, min_match)
+    return found if short is None else found.union(short)
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; all columns stay."""
-    leaks = find_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    """The documents that hold no benchmark item; all columns stay.
+
+    Texts are judged by what they hold, so a document without an id or with a shared one
+    goes only for its own text."""
+    spark = documents.sparkSession
+    key, folder = F.xxhash64(F.col("text").cast("string")), scratch_folder(spark, "leaking")
+    (find_leaks(documents.select(key.alias("doc_id"), "text"), benchmark)
+     .select(F.col("doc_id").alias("__text")).distinct().write.parquet(folder))
+    leaking = spark.read.parquet(folder)
+    suspect = is_among(key, leaking)
+    # Only texts that may leak are shuffled.
+    return documents.filter(~suspect).union(
+        documents.filter(suspect).join(leaking, key == F.col("__text"), "left_anti"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -271,13 +271,16 @@ def _merged(spans: Column) -> Column:
 def redact_documents(documents: DataFrame) -> DataFrame:
     """The documents with each span replaced by its kind in brackets; all columns stay.
 
-    Documents without an id keep their text as it is."""
-    spans = personal_spans(documents).filter(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    joined = documents.join(spans.select("doc_id", _merged(F.col("spans")).alias("__personal")),
-                            "doc_id", "left")
-    return joined.withColumn("text", replace_spans(
-        F.col("text"), F.col("__personal"), lambda span: F.concat(
-            F.lit("["), F.upper(span["kind"]), F.lit("]")))).select(documents.columns)
+    Spans are cut from the row they were found in, so no text is shuffled, and documents
+    without an id or with a shared one lose exactly their own."""
+    row = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("__document")
+    found = personal_spans(documents.select("text", row), keep=("__document",))
+    text = F.col("__document.text").cast("string")
+    redacted = replace_spans(text, _merged(F.col("spans")), lambda span: F.concat(
+        F.lit("["), F.upper(span["kind"]), F.lit("]")))
+    return found.select(*[redacted.alias(name) if name == "text"
+                          else F.col("__document").getField(name).alias(name)
+                          for name in documents.columns])
 
 
 def _listed(spans: Column) -> Column:

@@ -246,6 +246,26 @@ def test_reordered_benchmark_item_is_found(spark, documents):
     assert decontamination.remove_leaks(frame, benchmark).count() == 4
 
 
+def test_short_items_are_found_whole(spark, documents):
+    benchmark = spark.createDataFrame([(1, "Too short!"), (2, "short"), (3, "...")],
+                                      "item_id long, text string")
+    frame = documents(["too, SHORT too short", "too very short", "short", "to o short er", None])
+    leaks = decontamination.find_leaks(frame, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.item_words) for r in leaks) == [
+        (0, 1, 2), (0, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1)]
+
+
+def test_leaks_go_without_an_id_too(spark, documents):
+    item = prose(3, 30)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    frame = documents([item, prose(4, 30)])
+    more = frame.union(spark.createDataFrame([(None, item, "y"), (None, "x", "y"), (0, "z", "y")],
+                                             frame.schema))
+    kept = decontamination.remove_leaks(more, benchmark)
+    assert kept.columns == frame.columns
+    assert sorted(r.text for r in kept.collect()) == sorted([prose(4, 30), "x", "z"])
+
+
 def test_item_that_repeats_itself_is_found(spark, documents):
     item = "row your boat " * 20
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
@@ -288,6 +308,43 @@ def test_certain_spans_and_redaction(documents):
     assert redacted[2].startswith("mail [EMAIL][EMAIL] or [IP]")
 
 
+def test_documents_lose_exactly_their_own_data(spark):
+    rows = [(None, "to a@b.cd", 1), (5, "to a@b.cd and more", 2), (5, "nothing to redact", 3),
+            (5, "x@y.zw", 4), (None, None, 5)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, spans int")
+    redacted = personal_data.redact_documents(frame)
+    assert redacted.columns == frame.columns
+    assert {r.spans: (r.doc_id, r.text) for r in redacted.collect()} == {
+        1: (None, "to [EMAIL]"), 2: (5, "to [EMAIL] and more"), 3: rows[2][:2], 4: (5, "[EMAIL]"),
+        5: (None, None)}
+
+
+def test_certain_spans_match_plain_patterns(documents):
+    def digits(text):
+        return re.sub("[^0-9]", "", text)
+
+    def luhn(number):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+               lambda m: all(int(part) < 256 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+",
+                 lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)}
+    chosen, bits = random.Random(6), ["a.b@c-d.ef", "@", "é", "10.0.0.1", "300.1.2.3", ".", " ", "-",
+                                      "+49 (30) 123-45.67", "4111 1111 1111 1111", "0", "12", "x"]
+    texts = [*ODD, *["".join(chosen.choices(bits, k=chosen.randint(1, 12))) for _ in range(400)]]
+    for row in personal_data.personal_spans(documents(texts)).collect():
+        text = texts[row.doc_id] or ""
+        found = sorted((m.start(), kind, m.end()) for kind, (pattern, passes) in enumerate(
+            patterns.values()) for m in re.finditer(pattern, text) if passes(m[0]))
+        assert [tuple(span) for span in row.certain] == [
+            (start, end, list(patterns)[kind]) for start, kind, end in found]
+
+
 def test_unmarked_addresses_and_numbers_are_added(documents):
     texts = [f"{prose(i, 5 + i % 7)} +1 ({200 + i}) 555-{1000 + 7 * i} {prose(i, 9)} on 2024-01-{10 + i % 20} "
              f"for name{i}@mail{i % 9}.example.com {prose(i, 6)} 10 20 {30 + i % 60} " for i in range(400)]
