@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.components import connected_components
 from ledgerline.functions.literals import date_literal, ts_literal
 from ledgerline.functions.text import digits_only
 
@@ -164,3 +165,31 @@ def claims_by_tax_id(role_rows: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("npi") != "-1", F.col("npi"))).alias("npis"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date")))
+
+
+def provider_identities(providers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Providers that share a tax id or NPI, directly or through others, with the claims
+    billed under all of them.
+
+    Every number links its providers to the smallest of them, so a number with very many
+    providers makes as many links, not pairs.  Claims are added up per billing provider
+    before they meet an identity.
+    """
+    npi = F.nullif(F.trim("providernpi"), F.lit(""))
+    numbers = F.array(F.concat(F.lit("tin "), digits_only(F.col("pmtaxid"))),
+                      F.concat(F.lit("npi "), npi))
+    named = (providers.select("dimproviderkey", F.explode(F.array_compact(numbers)).alias("number")))
+    least = named.groupBy("number").agg(F.min("dimproviderkey").alias("least"))
+    components = connected_components(
+        named.join(least, "number").select("dimproviderkey", "least"))
+    identified = (providers.select("dimproviderkey")
+                  .join(components, F.col("dimproviderkey") == F.col("node"), "left")
+                  .select("dimproviderkey",
+                          F.coalesce("component", "dimproviderkey").alias("identity_key")))
+    billed = fact.where("factclaimid is not null").groupBy("dimproviderkey").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("billedamount").alias("billed"))
+    totals = identified.join(billed, "dimproviderkey", "left").groupBy("identity_key").agg(
+        F.count(F.lit(1)).alias("providers"), F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"),
+        F.coalesce(F.sum("billed"), F.lit(0)).cast("decimal(38,2)").alias("billed_amount"))
+    return identified.join(totals, "identity_key").select(
+        "dimproviderkey", "identity_key", "providers", "claims", "billed_amount")

@@ -25,6 +25,12 @@ def explode_provider_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       read_table(spark, tables_dir, "dim_provider"))
 
 
+def provider_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which provider records are one provider, and what is billed under all of them."""
+    return ops.provider_identities(read_table(spark, tables_dir, "dim_provider"),
+                                   read_table(spark, tables_dir, "fact_claim"))
+
+
 def dated_claims(fact: DataFrame, dates: DataFrame, providers: DataFrame, clients: DataFrame,
                  now: dt.datetime | str) -> DataFrame:
     return ops.resolve_transaction_date(ops.enrich_claims(fact, dates, providers, clients), now)

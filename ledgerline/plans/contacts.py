@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import changes
 from ledgerline.operators.outbox import DEFAULT_USER, enqueue, stamp_records
+from ledgerline.operators.replica import accepted_values, refreshed_contacts
+from ledgerline.session import scratch_folder
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import read_table
 
@@ -95,6 +97,18 @@ def redeliver_failed_job(store: TableStore, audit, now: dt.datetime | str,
                           "row_cre_usr_id")
 
 
+def replica_refresh_job(store: TableStore, audit: DataFrame, table: str = "crm_contact"
+                        ) -> DataFrame:
+    """Replace the replica by one that holds what the CRM accepted.  Returns each contact's
+    attributes and how many records were applied to it."""
+    sent = scratch_folder(store.spark, "accepted-values")
+    accepted_values(audit).write.parquet(sent)
+    refreshed = refreshed_contacts(store.read(table), store.spark.read.parquet(sent))
+    before = store.schema(table).fieldNames()
+    store.replace(table, refreshed.select(*before))
+    return refreshed.select("id", "records", *[p.replica for p in changes.CONTACT_FIELDS])
+
+
 PREVIEW_BATCH_SIZE = 5000
 
 

@@ -8,7 +8,6 @@ that setting belongs to the cluster and is only read here.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,26 +41,21 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Taken from the ``spark.checkpoint.dir`` setting, else from the context's
-    checkpoint directory.  When neither is set, a single-machine session gets a
-    private temporary folder, and a session on a cluster raises.
+    Taken from the ``spark.checkpoint.dir`` setting, else from the context's checkpoint
+    directory.  When neither is set, a folder of this session in the warehouse becomes the
+    checkpoint directory, as executors share the warehouse too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
-        current = spark.sparkContext.getCheckpointDir()
         if not current:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared folder; its own disk is shared by
-        # every task, so a private temporary folder is enough.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints-{uuid.uuid4().hex[:12]}")
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import json_text
-from ledgerline.operators import delivery, scans
+from ledgerline.operators import delivery, replica, scans
 from ledgerline.plans import scans as scan_plans
 from ledgerline.sources.defaults import fill_defaults, with_defaults
 from ledgerline.sources.store import TableStore
@@ -169,3 +169,25 @@ def test_tagged_texts_return_every_value(spark):
     found = json_text.members(json_text.tagged(F.lit(text)), [f"k{i}" for i in range(len(values))])
     row = spark.range(1).select(*[json_text.json_text(found[f"k{i}"]) for i in range(len(values))])
     assert list(row.first()) == values
+
+
+def test_accepted_values_replay_in_order(spark):
+    def call(second, update_id, records, status=200, response='{"success": true}'):
+        text = records if isinstance(records, str) else json.dumps(records)
+        return update_id, text, status, response, dt.datetime(2025, 1, 2, 0, 0, second)
+
+    calls = spark.createDataFrame([
+        call(3, 1, {"CONTACTID": "a", "MKT_EMAIL": "last", "MKT_TITLE": None}),
+        call(2, 5, {"CONTACTID": "a", "MKT_EMAIL": "x", "MKT_TITLE": ""}),
+        call(2, None, [{"CONTACTID": "a", "MKT_TITLE": "first"}, {"CONTACTID": "b", "MKT_EMAIL": 1.5},
+                       {"CONTACTID": "b", "MKT_PRIMARY_CONTACT": True}, 7, {"CONTACTID": 3}]),
+        call(9, 9, {"CONTACTID": "a", "MKT_EMAIL": "failed"}, response='{"success": false}'),
+        call(9, 9, {"CONTACTID": "a", "MKT_EMAIL": "failed"}, status=500),
+        call(9, 9, '{"CONTACTID": "a", "MKT_EMAIL": "cut')],
+        "update_id long, request_json string, response_status int, response_json string, "
+        "row_cre_dt timestamp")
+    rows = {r.contactid: r for r in replica.accepted_values(calls).collect()}
+    assert sorted(rows) == ["a", "b"]
+    assert (rows["a"].records, rows["a"].mkt_email, rows["a"].mkt_title) == (3, "last", "")
+    assert (rows["b"].records, rows["b"].mkt_email, rows["b"].mkt_primary_contact) == (2, "1.5", "true")
+    assert rows["a"].mkt_department is None
