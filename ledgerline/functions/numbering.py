@@ -25,22 +25,16 @@ _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
-def _partition_count(df: DataFrame) -> int:
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, configured)
-
-
 def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_nr",
                     start: int | Column = 0, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, 3, ... following ``order``.
 
     ``start`` may be a literal or a one-row aggregate column value (it is added
-    after numbering).
+    after numbering).  Without ``partitions`` adaptive execution sizes them from the data.
     """
     spark = df.sparkSession
-    n = partitions or _partition_count(df)
     frozen = scratch_folder(spark, "numbering")
-    (df.repartitionByRange(n, *order)
+    (df.repartitionByRange(*([partitions] if partitions else []), *order)
      .sortWithinPartitions(*order)
      .withColumn("_nr_tag", F.monotonically_increasing_id())
      .write.parquet(frozen))

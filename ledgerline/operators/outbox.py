@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.literals import ts_literal
-from ledgerline.functions.numbering import assign_surrogate_ids, with_row_number
+from ledgerline.functions.numbering import assign_surrogate_ids
 from ledgerline.sources.store import TableStore
 
 DEFAULT_USER = "MARKETING_DEVELOPER"
@@ -36,18 +36,19 @@ def max_id(store: TableStore, table: str, id_col: str = "update_id") -> int:
 
 def enqueue(store: TableStore, table: str, records: DataFrame, order: Sequence[str],
             user: str = DEFAULT_USER, now: dt.datetime | str | None = None,
-            id_col: str = "update_id", dedupe: bool = True,
-            key: str | None = None) -> DataFrame:
+            id_col: str = "update_id", dedupe: bool = True, key: str | None = None,
+            after: int | None = None) -> DataFrame:
     """Append ``records`` to outbox ``table`` with fresh ids, stamp and user.
 
     Returns exactly the appended rows, read back from the folder just written.
     ``order`` (record columns, NULLs last) decides the id order; it should be a
     total order over the deduplicated records.  Records with a ``key`` are appended
-    once, however often they are enqueued.
+    once, however often they are enqueued.  Ids follow ``after``, or the largest in the
+    table, which takes a scan of its ids.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = records.distinct() if dedupe else records
-    start = max_id(store, table, id_col)
+    start = max_id(store, table, id_col) if after is None else after
     numbered = assign_surrogate_ids(rows, [F.col(c).asc_nulls_last() for c in order],
                                     id_col, after=start)
     stamped = stamp_records(numbered, user, now)
@@ -100,11 +101,12 @@ def page_rows(outbox: DataFrame, low: dt.datetime | str, page: int, size: int) -
     each row's position and the number of pages."""
     pending = outbox.where(F.col("row_cre_dt") > ts_literal(low)).select(
         "update_id", "contactid", "row_cre_dt")
-    numbered = with_row_number(pending, [F.col("row_cre_dt").asc(), F.col("update_id").asc()],
-                               "position")
-    total = numbered.agg(F.count(F.lit(1)).alias("n"))
-    first, last = (page - 1) * size + 1, page * size
-    return (numbered.where(F.col("position").between(first, last))
+    order = [F.col("row_cre_dt").asc(), F.col("update_id").asc()]
+    total = pending.agg(F.count(F.lit(1)).alias("n"))
+    # Only the rows up to the page's end are sorted into one task.
+    top = pending.orderBy(*order).limit(page * size)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return (numbered.where(F.col("position") > (page - 1) * size)
             .crossJoin(F.broadcast(total))
             .select("update_id", "contactid", "row_cre_dt", "position",
                     F.ceil(F.col("n") / F.lit(size)).cast("long").alias("pages")))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.numbering import fixed_size_batches, with_row_number
 from ledgerline.operators import changes
-from ledgerline.operators.outbox import DEFAULT_USER, enqueue
+from ledgerline.operators.outbox import DEFAULT_USER, enqueue, max_id
 from ledgerline.sources.defaults import fill_defaults, with_defaults
 from ledgerline.sources.store import TableStore
 
@@ -42,8 +42,9 @@ def stage_job(store: TableStore, records: DataFrame, size: int,
     order = [F.col(c).asc_nulls_last() for c in
              ["contactid"] + [c for c in changes.CONTACT_OUTPUT if c != "contactid"]]
     numbered = with_row_number(records, order, "stg_id")
+    # One part per batch, so that a release reads its own rows only.
     store.replace(staging, numbered.withColumn(
-        "batch_id", F.ceil(F.col("stg_id") / size).cast("long")))
+        "batch_id", F.ceil(F.col("stg_id") / size).cast("long")), partition_by=["batch_id"])
     store.replace(_states(staging), store.read(staging).select("batch_id").distinct()
                   .withColumn("process_flag", F.lit("N")).coalesce(1))
     return staged_rows(store, staging)
@@ -73,14 +74,16 @@ def release_job(store: TableStore, outbox: str, now: dt.datetime | str,
     staged = store.paths(staging)[0].rsplit("/", 1)[-1]
     waiting = (store.read(_states(staging)).where("process_flag <> 'C'").orderBy("batch_id")
                .select("batch_id").toLocalIterator())
+    last = max_id(store, outbox)
     for batch in [row.batch_id for row in waiting]:
         _mark(store, staging, batch, "P")
         records = table.where(F.col("batch_id") == batch).select(*changes.CONTACT_OUTPUT)
         try:
             if before_append:
                 before_append(batch)
-            enqueue(store, outbox, records, changes.CONTACT_OUTPUT, user=user, now=now,
-                    dedupe=False, key=f"release-{staged}-{batch}")
+            sent = enqueue(store, outbox, records, changes.CONTACT_OUTPUT, user=user, now=now,
+                           dedupe=False, key=f"release-{staged}-{batch}", after=last)
+            last = max(last, sent.agg(F.max("update_id")).first()[0] or 0)
         except Exception:
             log.exception("batch %s was not released", batch)
             _mark(store, staging, batch, "E")
