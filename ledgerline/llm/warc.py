@@ -2,9 +2,9 @@
 
 Records are sorted by URL and id over all tasks.  A task writes gzipped records to a
 temporary name, rolls to a new file at a compressed size, and renames each finished
-file.  The names that count are those in the manifest, a table that Spark commits as
-a whole, so files of lost or repeated tasks are never read.  Headers, lengths and
-digests are made anew for every record.
+file to its task's and its own number.  The order is total, so a repeated task writes the
+same files again.  The names that count are those in the manifest, a table that Spark
+commits as a whole.  Headers, lengths and digests are made anew for every record.
 
 Of pages with equal payloads of at least 1000 bytes the one with the largest id is a
 response; the others are revisit records that refer to it and hold no payload.
@@ -75,21 +75,22 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str,
     task = TaskContext.get()
     done: list[tuple] = []
     out: IO[bytes] | None = None
-    name, ids, written = "", [], 0
+    name, temporary, ids, written = "", "", [], 0
 
     def finish() -> None:
         out.close()
-        store.move(f"{root}/.{name}.tmp", f"{root}/{name}")
+        store.move(f"{root}/{temporary}", f"{root}/{name}")
         done.append((name, len(ids), written, ids[0], ids[-1]))
 
     for batch in batches:
         for row in zip(*(batch.column(i) for i in range(4)), strict=True):
             page_id, url, payload, refers_to = (value.as_py() for value in row)
             if out is None:
-                name = (f"pages-{task.partitionId():06d}-{len(done):04d}"
-                        f"-{task.taskAttemptId()}.warc.gz")
+                # A repeated task takes the place of what the first attempt finished.
+                name = f"pages-{task.partitionId():06d}-{len(done):04d}.warc.gz"
+                temporary = f".{name}.{task.taskAttemptId()}.tmp"
                 out, ids, written = store.open_output_stream(
-                    f"{root}/.{name}.tmp", compression=None, buffer_size=WRITE_BUFFER), [], 0
+                    f"{root}/{temporary}", compression=None, buffer_size=WRITE_BUFFER), [], 0
             packer = zlib.compressobj(wbits=31)
             record = make_record(page_id, url, payload, refers_to, date)
             member = packer.compress(record) + packer.flush()
@@ -130,7 +131,7 @@ def write_archives(pages: DataFrame, folder: str, date: str,
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
     (payloads.join(spark.read.parquet(f"{folder}/_originals"), "digest", "left")
      .select("page_id", "url", "payload", refers_to.alias("refers_to"))
-     .repartitionByRange("url", "page_id").sortWithinPartitions("url", "page_id")
+     .repartitionByRange("url", "page_id").sortWithinPartitions("url", "page_id", "payload")
      .mapInArrow(lambda it: _write(it, f"{folder}/data", date, roll_bytes), MANIFEST)
      .write.parquet(f"{folder}/_manifest"))
     return spark.read.parquet(f"{folder}/_manifest")

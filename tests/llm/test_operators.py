@@ -88,6 +88,8 @@ def test_archives_round_trip(spark, tmp_path):
     folder = f"file://{tmp_path}/archive"
     manifest = warc.write_archives(frame, folder, "2024-01-01T00:00:00Z", roll_bytes=300)
     assert manifest.count() > 1
+    again = warc.write_archives(frame, f"{folder}-again", "2024-01-01T00:00:00Z", roll_bytes=300)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, manifest.collect()))
     rows = {r.page_id: r for r in warc.read_archives(spark, folder, with_payload=True).collect()}
     assert sorted(rows) == sorted(pages)
     for i, (_, html) in pages.items():
