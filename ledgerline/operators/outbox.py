@@ -37,20 +37,21 @@ def max_id(store: TableStore, table: str, id_col: str = "update_id") -> int:
 def enqueue(store: TableStore, table: str, records: DataFrame, order: Sequence[str],
             user: str = DEFAULT_USER, now: dt.datetime | str | None = None,
             id_col: str = "update_id", dedupe: bool = True, key: str | None = None,
-            after: int | None = None) -> DataFrame:
+            after: int | None = None, partitions: int | None = None) -> DataFrame:
     """Append ``records`` to outbox ``table`` with fresh ids, stamp and user.
 
     Returns exactly the appended rows, read back from the folder just written.
     ``order`` (record columns, NULLs last) decides the id order; it should be a
     total order over the deduplicated records.  Records with a ``key`` are appended
     once, however often they are enqueued.  Ids follow ``after``, or the largest in the
-    table, which takes a scan of its ids.
+    table, which takes a scan of its ids.  A load known to be small can be numbered in one
+    of ``partitions``.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = records.distinct() if dedupe else records
     start = max_id(store, table, id_col) if after is None else after
     numbered = assign_surrogate_ids(rows, [F.col(c).asc_nulls_last() for c in order],
-                                    id_col, after=start)
+                                    id_col, after=start, partitions=partitions)
     stamped = stamp_records(numbered, user, now)
     cols = [id_col] + [c for c in records.columns] + ["row_cre_dt", "row_cre_usr_id"]
     if store.exists(table):

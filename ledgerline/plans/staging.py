@@ -55,10 +55,12 @@ def staged_rows(store: TableStore, staging: str = STAGING) -> DataFrame:
     return store.read(staging).join(store.read(_states(staging)), "batch_id")
 
 
-def _mark(store: TableStore, staging: str, batch: int, flag: str) -> None:
+def _mark(store: TableStore, staging: str, flags: dict[int, str]) -> None:
+    flag = F.col("process_flag")
+    for batch, new in flags.items():
+        flag = F.when(F.col("batch_id") == batch, F.lit(new)).otherwise(flag)
     states = store.read(_states(staging))
-    store.replace(_states(staging), states.withColumn("process_flag", F.when(
-        F.col("batch_id") == batch, F.lit(flag)).otherwise(F.col("process_flag"))).coalesce(1))
+    store.replace(_states(staging), states.withColumn("process_flag", flag).coalesce(1))
 
 
 def release_job(store: TableStore, outbox: str, now: dt.datetime | str,
@@ -72,23 +74,30 @@ def release_job(store: TableStore, outbox: str, now: dt.datetime | str,
     """
     table = store.read(staging)
     staged = store.paths(staging)[0].rsplit("/", 1)[-1]
-    waiting = (store.read(_states(staging)).where("process_flag <> 'C'").orderBy("batch_id")
-               .select("batch_id").toLocalIterator())
+    waiting = [(row.batch_id, row["count"]) for row in
+               table.groupBy("batch_id").count()
+               .join(store.read(_states(staging)).where("process_flag <> 'C'"), "batch_id")
+               .orderBy("batch_id").toLocalIterator()]
     last = max_id(store, outbox)
-    for batch in [row.batch_id for row in waiting]:
-        _mark(store, staging, batch, "P")
+    if waiting:
+        _mark(store, staging, {waiting[0][0]: "P"})
+    for (batch, rows), following in zip(waiting, waiting[1:] + [None]):
         records = table.where(F.col("batch_id") == batch).select(*changes.CONTACT_OUTPUT)
+        version = store.version(outbox)
         try:
             if before_append:
                 before_append(batch)
-            sent = enqueue(store, outbox, records, changes.CONTACT_OUTPUT, user=user, now=now,
-                           dedupe=False, key=f"release-{staged}-{batch}", after=last)
-            last = max(last, sent.agg(F.max("update_id")).first()[0] or 0)
+            # The rows and the new states count from the same moment.
+            with store.together():
+                enqueue(store, outbox, records, changes.CONTACT_OUTPUT, user=user, now=now,
+                        dedupe=False, key=f"release-{staged}-{batch}", after=last, partitions=1)
+                _mark(store, staging, {batch: "C"} | ({following[0]: "P"} if following else {}))
         except Exception:
             log.exception("batch %s was not released", batch)
-            _mark(store, staging, batch, "E")
+            _mark(store, staging, {batch: "E"})
             break
-        _mark(store, staging, batch, "C")
+        if store.version(outbox) > version:
+            last += rows
     return staged_rows(store, staging)
 
 

@@ -1,7 +1,26 @@
 """Steps whose cost must not grow faster than their tables; all rows are made up."""
 
+from pyspark.sql import functions as F
+
+from ledgerline.operators import changes
+from ledgerline.plans import staging
 from ledgerline.sources.store import TableStore
 
+NOW = "2025-01-02 00:00:00"
+
+
+def _staged(spark, path):
+    """A store with an outbox of one row (id 7) and five staged contacts in three batches."""
+    store = TableStore(spark, str(path))
+    contacts = spark.range(1, 6).select(*[
+        F.concat(F.lit("c"), "id").alias(c) if c == "contactid" else F.lit("x").alias(c)
+        for c in changes.CONTACT_OUTPUT])
+    store.replace("outbox", contacts.limit(1).select(
+        F.lit(7).cast("long").alias("update_id"), "*",
+        F.lit(NOW).cast("timestamp_ntz").alias("row_cre_dt"), F.lit("u").alias("row_cre_usr_id")))
+    staging.stage_job(store, contacts, 2)
+    return store
+
 
 def test_schema_takes_one_folder(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
@@ -10,3 +29,34 @@ def test_schema_takes_one_folder(spark, tmp_path):
     assert store.schema("t").names == ["id"]
     store.append("t", spark.range(2))
     assert len(store.paths("t")) == 3
+
+
+def test_batch_is_released_with_one_commit(spark, tmp_path):
+    store = _staged(spark, tmp_path)
+    commits = tmp_path / "_manifest"
+    before = len(list(commits.glob("*.parquet")))
+    rows = staging.release_job(store, "outbox", NOW)
+    assert {r.process_flag for r in rows.collect()} == {"C"}
+    # One for each of three batches, one for the first batch's start.
+    assert len(list(commits.glob("*.parquet"))) - before == 4
+    sent = store.read("outbox").where("update_id > 7").orderBy("update_id").collect()
+    assert [(r.update_id, r.contactid) for r in sent] == [(7 + i, f"c{i}") for i in range(1, 6)]
+
+
+def test_batch_without_its_state_is_not_in_the_outbox(spark, tmp_path, monkeypatch):
+    store = _staged(spark, tmp_path)
+    mark = staging._mark
+
+    def fail_once(store, staged, flags, *flag):
+        if "C" in (*flag, *(flags.values() if isinstance(flags, dict) else ())):
+            monkeypatch.setattr(staging, "_mark", mark)
+            raise OSError("the state can't be written")
+        mark(store, staged, flags, *flag)
+
+    monkeypatch.setattr(staging, "_mark", fail_once)
+    first = staging.release_job(store, "outbox", NOW)
+    assert {r.contactid: r.process_flag for r in first.collect()} == {
+        "c1": "E", "c2": "E", "c3": "N", "c4": "N", "c5": "N"}
+    assert TableStore(spark, store.root).read("outbox").count() == 1
+    staging.release_job(store, "outbox", NOW)
+    assert sorted(r.update_id for r in store.read("outbox").collect()) == list(range(7, 13))
