@@ -75,7 +75,8 @@ def provider_metrics(txns: DataFrame) -> DataFrame:
 def merchant_evidence(txns: DataFrame, rule_id: str) -> DataFrame:
     """Which merchants stand behind each provider's alert, in total and in the latest
     report month.  Activity is added up per month first, so a provider with very many
-    rows meets its latest month as a few."""
+    rows meets its latest month as a few.  The merchants of one provider are then dealt out
+    again, so that no task holds all of a large provider's."""
     declined = (F.col("authstatus") == "Declined") & F.col("txnid").isNotNull()
     settled = F.when(F.col("authstatus") == "Settled", F.col("pymtamt"))
     months = txns.groupBy("providerid", _acceptor().alias("merchant"), "yearmonth").agg(
@@ -87,7 +88,7 @@ def merchant_evidence(txns: DataFrame, rule_id: str) -> DataFrame:
     def total(amount: Column) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")
 
-    return (months.join(group, "providerid").groupBy("group_id", "providerid", "merchant").agg(
+    return (months.join(group, "providerid").repartition("providerid", "merchant").groupBy("group_id", "providerid", "merchant").agg(
         F.sum("txns").alias("txns"), F.sum("declines").alias("declines"),
         total(F.col("settled")).alias("settled_amount"),
         total(F.when(last == F.col("group_id"), F.col("settled"))).alias("last_month_amount"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators import changes
+from ledgerline.operators import alerts, changes
 from ledgerline.plans import staging
 from ledgerline.sources.store import TableStore
 
@@ -60,3 +60,17 @@ def test_batch_without_its_state_is_not_in_the_outbox(spark, tmp_path, monkeypat
     assert TableStore(spark, store.root).read("outbox").count() == 1
     staging.release_job(store, "outbox", NOW)
     assert sorted(r.update_id for r in store.read("outbox").collect()) == list(range(7, 13))
+
+
+def test_merchants_of_one_provider_take_several_tasks(spark):
+    txns = spark.range(400).select(
+        F.lit(1).cast("long").alias("providerid"), F.col("id").alias("txnid"),
+        F.concat(F.lit("m"), "id").alias("merchantname"), F.lit("a").alias("acceptor"),
+        F.lit("2025-01").alias("yearmonth"), F.lit("Settled").alias("authstatus"),
+        F.lit(1).cast("decimal(10,2)").alias("pymtamt"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = alerts.merchant_evidence(txns, "r").withColumn("task", F.spark_partition_id())
+        assert len({r.task for r in rows.collect()}) > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
