@@ -1,11 +1,15 @@
-"""Remove lines or paragraphs that occurred before, anywhere in the corpus.
+"""Remove lines, paragraphs or passages inside them that occurred before, anywhere in the corpus.
 
 Units are normalised: white space between words and the case of ASCII letters don't
 count.  A short line repeats by chance all the time, so units are judged in runs: from
 each one on, the fewest whole units that hold enough words.  A long line is a run of its
-own, and short lines count together with their neighbours.  The runs' digests are grouped
-over all documents.  The earliest occurrence by document id and position stays, and every
-later one goes with all its units.
+own, and short lines count together with their neighbours.  Longer lines are cut into
+pieces at places that the words around them decide, so a passage that stands inside
+different lines has the same pieces in each; up to a piece at either end of it can stay.
+A long stretch of one repeated word has no such places and counts as one piece.
+
+The runs' digests are grouped over all documents.  The earliest occurrence by document id
+and position stays, and every later one goes with all its units.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ from ledgerline.sources.tables import read_table
 MIN_WORDS = 15
 #: A word counts once more for each so many bytes, as some scripts have no spaces.
 WORD_BYTES = 16
+#: Lines of more words are cut into pieces, at words that come first among this many
+#: neighbours on either side.
+WHOLE_WORDS, REACH = 20, 6
 UPPER_CASE = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 
 RUNS = ("doc_id bigint, text_hash bigint, digest bigint, check bigint, starts array<bigint>, "
@@ -44,6 +51,21 @@ def _units(part: TextSlice, paragraphs: bool) -> tuple[np.ndarray, np.ndarray]:
     return marked.runs(np.arange(256) == 1)
 
 
+def _cuts(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Words at which units of the words [first, last) are cut.  Only the words around a
+    place decide, so a passage has the same cuts wherever it stands."""
+    order = mix(words + np.uint64(BASE) * np.roll(words, -1))
+    inside = np.zeros(len(words) + 1, np.int8)
+    long = last - first > WHOLE_WORDS
+    inside[first[long] + REACH] = 1
+    inside[last[long] - REACH - 1] = -1
+    cut = np.cumsum(inside[:-1], dtype=np.int8) > 0
+    for step in range(1, REACH + 1):
+        cut[step:] &= order[step:] < order[:-step]
+        cut[:-step] &= order[:-step] <= order[step:]
+    return np.flatnonzero(cut)
+
+
 def _lists(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
     """A list of the values [first, last) for each pair."""
     sizes = last - first
@@ -65,6 +87,11 @@ def _runs(batches: Iterator[pa.RecordBatch], paragraphs: bool,
             first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
             some = last > first
             starts, ends, first, last = starts[some], ends[some], first[some], last[some]
+            cuts, line_first, line_last = _cuts(words, first, last), first, last
+            own = np.searchsorted(first, cuts)
+            starts, first = (np.insert(starts, own, word_starts[cuts]), np.insert(first, own, cuts))
+            own = np.searchsorted(last, cuts, side="right")
+            ends, last = np.insert(ends, own, word_starts[cuts]), np.insert(last, own, cuts)
             # Runs are equal only if their words form the same units.
             words[first] = mix(words[first] + np.uint64(1))
             weight = np.append(0, np.cumsum(1 + (word_ends - word_starts) // WORD_BYTES))
@@ -72,7 +99,11 @@ def _runs(batches: Iterator[pa.RecordBatch], paragraphs: bool,
             unit = np.arange(len(starts))
             end = 1 + np.searchsorted(weight[last], weight[first] + min_words)
             whole = end <= np.searchsorted(rows, rows, side="right")
-            unit, end, rows = unit[whole], end[whole], rows[whole]
+            # A cut line is also a run as a whole, so that no piece at its end is left over.
+            head, tail = np.searchsorted(first, line_first), 1 + np.searchsorted(last, line_last)
+            more = tail > end[head]
+            unit, end = np.append(unit[whole], head[more]), np.append(end[whole], tail[more])
+            rows = rows[unit]
             chars = np.zeros(len(part.data) + 1, np.int64)
             np.cumsum((part.data & 0xC0) != 0x80, out=chars[1:])
             origin = np.repeat(chars[part.offsets[rows]], end - unit)
@@ -90,7 +121,7 @@ def _runs(batches: Iterator[pa.RecordBatch], paragraphs: bool,
 
 def repeated_units(documents: DataFrame, paragraphs: bool = False,
                    min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per unit of a repeated run: ``doc_id``, ``start`` and ``end`` in code points
+    """One row per unit (a line, or a piece of a long one) of a repeated run: ``doc_id``, ``start`` and ``end`` in code points
     of the original text, ``removed``, and where the unit stands in the run's earliest
     occurrence (``kept_doc_id``, ``kept_start``).
 

@@ -195,6 +195,38 @@ def test_repeated_runs_match_brute_force(documents):
         assert len(rows) == len({(r.doc_id, r.start) for r in rows})
 
 
+def test_repeated_passages_inside_longer_lines_are_found(documents):
+    chosen = random.Random(5)
+
+    def invented(n):
+        return " ".join("".join(chosen.choices("abcdefghij", k=6)) for _ in range(n))
+
+    passages = [invented(60) for _ in range(40)]
+    texts = [f"{invented(30)} {passage} {invented(25)}" for passage in passages * 2]
+    frame = documents(texts + [invented(200)])
+    units = repeated_lines.repeated_units(frame)
+    found = {}
+    for row in units.collect():
+        text = texts[row.doc_id]
+        assert row.removed == (row.doc_id >= 40) and row.kept_doc_id == row.doc_id % 40
+        assert text[row.start:row.end].strip() in passages[row.doc_id % 40]
+        found[row.doc_id] = found.get(row.doc_id, 0) + len(words(text[row.start:row.end]))
+    assert len(found) >= 76 and sum(found.values()) > 40 * len(found)
+    for row in repeated_lines.remove_units(frame, units).where("doc_id between 40 and 79").collect():
+        assert len(words(row.text)) == 115 - found.get(row.doc_id, 0)
+
+
+def test_repeated_long_lines_go_as_a_whole(documents):
+    chosen = random.Random(6)
+    lines = [" ".join("".join(chosen.choices("abcdefghij", k=6)) for _ in range(n))
+             for n in range(15, 95)]
+    frame = documents([f"start {i}\n{line}\nend {i}" for i, line in enumerate(lines * 2)]
+                      + ["\n".join(word * 2 for word in lines[-1].split())])
+    rest = repeated_lines.remove_units(frame, repeated_lines.repeated_units(frame))
+    assert {r.doc_id: r.text for r in rest.where("doc_id between 80 and 159").collect()} == {
+        i: f"start {i}\n\nend {i}" for i in range(80, 160)}
+
+
 def test_links_match_all_pairs(documents):
     texts = list(ODD)
     for seed in range(8):
