@@ -9,6 +9,7 @@ already in the table.  Exact repeats are removed *before* ids are given (a
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,39 +35,59 @@ def max_id(store: TableStore, table: str, id_col: str = "update_id") -> int:
     return int(value or 0)
 
 
+def _outbox_rows(store: TableStore, table: str, numbered: DataFrame, id_col: str, user: str,
+                 now: dt.datetime | str, *more: Column) -> DataFrame:
+    """Numbered records with stamp and user, in the columns and types of outbox ``table``,
+    and ``more`` columns after them."""
+    stamped = stamp_records(numbered, user, now)
+    if store.exists(table):
+        current = {f.name: f.dataType for f in stamped.schema.fields}
+        return stamped.select(*[F.col(f.name) if current.get(f.name) == f.dataType
+                                else F.col(f.name).cast(f.dataType).alias(f.name)
+                                for f in store.schema(table).fields], *more)
+    return stamped.select(id_col, *[c for c in stamped.columns if c not in (id_col, "batch_id")],
+                          *more)
+
+
 def enqueue(store: TableStore, table: str, records: DataFrame, order: Sequence[str],
             user: str = DEFAULT_USER, now: dt.datetime | str | None = None,
-            id_col: str = "update_id", dedupe: bool = True, key: str | None = None,
-            after: int | None = None, partitions: int | None = None) -> DataFrame:
+            id_col: str = "update_id", dedupe: bool = True) -> DataFrame:
     """Append ``records`` to outbox ``table`` with fresh ids, stamp and user.
 
     Returns exactly the appended rows, read back from the folder just written.
     ``order`` (record columns, NULLs last) decides the id order; it should be a
-    total order over the deduplicated records.  Records with a ``key`` are appended
-    once, however often they are enqueued.  Ids follow ``after``, or the largest in the
-    table, which takes a scan of its ids.  A load known to be small can be numbered in one
-    of ``partitions``.
+    total order over the deduplicated records.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = records.distinct() if dedupe else records
-    start = max_id(store, table, id_col) if after is None else after
     numbered = assign_surrogate_ids(rows, [F.col(c).asc_nulls_last() for c in order],
-                                    id_col, after=start, partitions=partitions)
-    stamped = stamp_records(numbered, user, now)
-    cols = [id_col] + [c for c in records.columns] + ["row_cre_dt", "row_cre_usr_id"]
-    if store.exists(table):
-        target = store.schema(table)
-        cols = [f.name for f in target.fields]
-        current = {f.name: f.dataType for f in stamped.schema.fields}
-        stamped = stamped.select(*[F.col(f.name) if current.get(f.name) == f.dataType
-                                   else F.col(f.name).cast(f.dataType).alias(f.name)
-                                   for f in target.fields])
-    elif "batch_id" in records.columns:
-        cols = [c for c in cols if c != "batch_id"]
-    folder = store.append(table, stamped.select(*cols), key)
+                                    id_col, after=max_id(store, table, id_col))
+    folder = store.append(table, _outbox_rows(store, table, numbered, id_col, user, now))
     return store.spark.read.schema(store.schema(table)).parquet(folder)
 
 
+def write_batches(store: TableStore, table: str, records: DataFrame, after: dict[int, int],
+                  order: Sequence[str], label: str, user: str, now: dt.datetime | str,
+                  id_col: str = "update_id") -> dict[int, str]:
+    """Write the outbox rows of several batches in one job and return each batch's folder.
+
+    ``records`` carry their ``batch_id``; the ids of a batch follow its value in ``after``, in
+    ``order``.  No row is in the outbox before its folder is added to the table.  A folder's
+    name ends with ``label``, a hyphen and the batch.
+    """
+    batch = F.col("batch_id")
+    position = F.row_number().over(Window.partitionBy(batch).orderBy(
+        *[F.col(c).asc_nulls_last() for c in order]))
+    before = F.create_map(*[F.lit(n) for pair in after.items() for n in pair])[batch]
+    numbered = (records.where(batch.isin(list(after)))
+                .withColumn(id_col, (before + position).cast("long")))
+    root = f"{store.root}/{table}/{uuid.uuid4().hex}"
+    (_outbox_rows(store, table, numbered, id_col, user, now,
+                  F.concat(F.lit(f"{label}-"), batch).alias("release"))
+     .write.partitionBy("release").parquet(root))
+    return {number: f"{root}/release={label}-{number}" for number in after}
+
+
 def extract_delta(outbox: DataFrame, low: Column | dt.datetime | str,
                   high: Column | dt.datetime | str, ts_col: str = "row_cre_dt") -> DataFrame:
     """Rows with ``low < stamp <= high``: consecutive windows neither overlap nor

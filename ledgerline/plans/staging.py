@@ -3,9 +3,10 @@
 The staging table is written once.  A small table beside it holds one row per
 batch with its state: 'N' new, 'P' in progress, 'C' complete, 'E' error.  A
 release run appends one batch after the other to the outbox and stops at the
-first failure; the next run takes up every batch that isn't complete.  The append
-of a batch has a key of its own, so a batch that a lost run left at 'P' is neither
-lost nor sent twice.
+first failure; the next run takes up every batch that isn't complete.  The rows of
+many batches are written by one job, but each batch enters the outbox by a commit of
+its own, together with its state.  Its folder's name tells the batch, so one that a
+lost run left at 'P' is neither lost nor sent twice.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.numbering import fixed_size_batches, with_row_number
 from ledgerline.operators import changes
-from ledgerline.operators.outbox import DEFAULT_USER, enqueue, max_id
+from ledgerline.operators.outbox import DEFAULT_USER, max_id, write_batches
 from ledgerline.sources.defaults import fill_defaults, with_defaults
 from ledgerline.sources.store import TableStore
 
@@ -28,6 +30,8 @@ STAGING = "contact_staging"
 CHANGED_CONTACTS = "changed_contacts"
 #: Filled by the table of changed contacts when a load omits them.
 CHANGED_CONTACT_DEFAULTS = {"process_flag": "'N'", "created_ts": "run_time"}
+#: Batches whose rows are written by one job before they are released one by one.
+WRITTEN_TOGETHER = 100
 log = logging.getLogger(__name__)
 
 
@@ -55,12 +59,32 @@ def staged_rows(store: TableStore, staging: str = STAGING) -> DataFrame:
     return store.read(staging).join(store.read(_states(staging)), "batch_id")
 
 
-def _mark(store: TableStore, staging: str, flags: dict[int, str]) -> None:
-    flag = F.col("process_flag")
-    for batch, new in flags.items():
-        flag = F.when(F.col("batch_id") == batch, F.lit(new)).otherwise(flag)
-    states = store.read(_states(staging))
-    store.replace(_states(staging), states.withColumn("process_flag", flag).coalesce(1))
+def _mark(store: TableStore, staging: str, flags: dict[int, str], states: dict[int, str]) -> None:
+    """Give the batches in ``flags`` a new state; ``states`` are those of all batches."""
+    new = states | flags
+    store.replace_few(_states(staging), pa.table({
+        "batch_id": pa.array(list(new), pa.int64()),
+        "process_flag": pa.array(list(new.values()), pa.string())}))
+
+
+def _written(store: TableStore, outbox: str, table: DataFrame, waiting: list[tuple[int, int]],
+             last: int, label: str, user: str, now: dt.datetime | str) -> dict[int, str]:
+    """Folders with the outbox rows of the first ``waiting`` batches, whose ids follow
+    ``last``; of the very first alone, if they can't be written together."""
+    after = {}
+    for batch, rows in waiting[:WRITTEN_TOGETHER]:
+        after[batch] = last
+        last += rows
+    records = table.select("batch_id", *changes.CONTACT_OUTPUT)
+    try:
+        return write_batches(store, outbox, records, after, changes.CONTACT_OUTPUT, label, user,
+                             now)
+    except Exception:
+        if len(after) == 1:
+            raise
+        log.warning("batches are written one by one from %s on", waiting[0][0], exc_info=True)
+        return write_batches(store, outbox, records, dict(list(after.items())[:1]),
+                             changes.CONTACT_OUTPUT, label, user, now)
 
 
 def release_job(store: TableStore, outbox: str, now: dt.datetime | str,
@@ -74,29 +98,39 @@ def release_job(store: TableStore, outbox: str, now: dt.datetime | str,
     """
     table = store.read(staging)
     staged = store.paths(staging)[0].rsplit("/", 1)[-1]
+    states = {row.batch_id: row.process_flag
+              for row in store.read(_states(staging)).toLocalIterator()}
     waiting = [(row.batch_id, row["count"]) for row in
-               table.groupBy("batch_id").count()
-               .join(store.read(_states(staging)).where("process_flag <> 'C'"), "batch_id")
-               .orderBy("batch_id").toLocalIterator()]
-    last = max_id(store, outbox)
+               table.groupBy("batch_id").count().orderBy("batch_id").toLocalIterator()
+               if states[row.batch_id] != "C"]
+    known = store.paths(outbox) if store.exists(outbox) else []
+    ends = {path.rsplit("-", 1)[-1] for path in known if f"{staged}-" in path}
+    sent = {batch for batch, _ in waiting if str(batch) in ends}
+    last, written = max_id(store, outbox), {}
     if waiting:
-        _mark(store, staging, {waiting[0][0]: "P"})
-    for (batch, rows), following in zip(waiting, waiting[1:] + [None]):
-        records = table.where(F.col("batch_id") == batch).select(*changes.CONTACT_OUTPUT)
-        version = store.version(outbox)
+        _mark(store, staging, {waiting[0][0]: "P"}, states)
+        states[waiting[0][0]] = "P"
+    for place, (batch, rows) in enumerate(waiting):
+        following = waiting[place + 1:place + 2]
+        flags = {batch: "C"} | {number: "P" for number, _ in following}
         try:
             if before_append:
                 before_append(batch)
+            if batch not in sent and batch not in written:
+                written = _written(store, outbox, table,
+                                   [w for w in waiting[place:] if w[0] not in sent], last, staged,
+                                   user, now)
             # The rows and the new states count from the same moment.
             with store.together():
-                enqueue(store, outbox, records, changes.CONTACT_OUTPUT, user=user, now=now,
-                        dedupe=False, key=f"release-{staged}-{batch}", after=last, partitions=1)
-                _mark(store, staging, {batch: "C"} | ({following[0]: "P"} if following else {}))
+                if batch not in sent:
+                    store.add_folder(outbox, written[batch])
+                _mark(store, staging, flags, states)
         except Exception:
             log.exception("batch %s was not released", batch)
-            _mark(store, staging, {batch: "E"})
+            _mark(store, staging, {batch: "E"}, states)
             break
-        if store.version(outbox) > version:
+        states |= flags
+        if batch not in sent:
             last += rows
     return staged_rows(store, staging)
 
